@@ -1,0 +1,68 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task.  When a key of the
+large side is hot (a workout account with a tenth of all recovery rows, a
+corporate group owning thousands of accounts), that task becomes the whole
+stage.  ``find_hot_keys`` counts the join key with a partial aggregation
+(one column, usually of the raw table the large side derives from) and
+returns the few keys above a row threshold, each with a salt count
+proportional to its size; at most ``max_keys`` keys reach the driver, a
+bounded planning statistic.  ``salted_join`` then spreads each hot key over
+its salt values: rows of the large side get a salt from a hash of the row,
+and the few lookup rows of a hot key are repeated once per salt.  Cold keys
+keep salt 0.  Without hot keys it is the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def find_hot_keys(
+    df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int = 10_000, max_salt: int = 256
+) -> DataFrame | None:
+    """Keys of ``df`` with at least ``min_rows`` rows and their salt counts, or None if there are none."""
+    keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    salts = F.least(F.ceil(F.col("_rows") / F.lit(min_rows)), F.lit(max_salt)).cast("int")
+    hot = (
+        counts.filter(F.col("_rows") >= min_rows)
+        .orderBy(F.col("_rows").desc(), *[F.col(k).asc() for k in keys])
+        .limit(max_keys)
+        .select(*keys, salts.alias("_salts"))
+    )
+    rows = hot.collect()
+    if not rows:
+        return None
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("_salts", T.IntegerType(), False)])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def salted_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Equi-join ``big`` with ``lookup`` on ``keys``, salting the given hot keys of ``big``.
+
+    ``lookup`` must hold few rows per key (a dimension keyed by ``keys``).
+    ``how`` is inner, left, left_semi or left_anti, seen from ``big``.  The
+    result equals ``big.join(lookup, keys, how)``.
+    """
+    keys = list(keys)
+    if hot is None:
+        return big.join(lookup, keys, how)
+    hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")).cast("int"))
+    ).drop("_salts")
+    replicas = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted_lookup = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(replicas)).drop("_salts")
+    return salted_big.join(salted_lookup, keys + ["_salt"], how).drop("_salt")
