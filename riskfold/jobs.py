@@ -12,12 +12,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskfold.operators import analytics as A
 from riskfold.operators import checks as C
 from riskfold.operators import exposure as X
+from riskfold.operators import history as H
+from riskfold.operators import lineage as L
+from riskfold.operators import profile as P
 from riskfold.operators.landing import quarantine_summary as _quarantine_summary
-from riskfold.params import DEFAULT_CUTOFF, ExposureParams
+from riskfold.params import DEFAULT_CUTOFF, ExposureParams, ProfileParams
+from riskfold.plans import exports as E
 from riskfold.plans import run as R
 from riskfold.plans.model import ExposureModel
 from riskfold.session import new_run_dir
@@ -264,3 +269,187 @@ def late_revision_impact(spark: SparkSession, base: str) -> DataFrame:
     as_of = ExposureModel(A.rows_loaded_before(raw, DEFAULT_CUTOFF))
     full = ExposureModel(raw)
     return A.late_revision_impact(as_of.recoveries_by_account, full.recoveries_by_account)
+
+
+# -- query profiles --------------------------------------------------------------
+def _profiles(spark: SparkSession, base: str) -> P.Profiles:
+    return P.Profiles(read_table(spark, base, "operator_stats"))
+
+
+def query_id_normalize(spark: SparkSession, base: str) -> DataFrame:
+    return P.normalize_ids(read_table(spark, base, "operator_stats"))
+
+
+def profile_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected profiles with their first broken rule; their raw rows are written with the reason."""
+    profiles = _profiles(spark, base)
+    sinks.write_parquet(profiles.rejected_rows, new_run_dir(spark, "profile_rejects"))
+    return profiles.rejects
+
+
+def profile_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return _profiles(spark, base).ingest
+
+
+def profile_nodes(spark: SparkSession, base: str) -> DataFrame:
+    return P.profile_nodes(_profiles(spark, base).accepted)
+
+
+def profile_edges(spark: SparkSession, base: str) -> DataFrame:
+    return P.profile_edges(_profiles(spark, base).ingest)
+
+
+def profile_depth(spark: SparkSession, base: str) -> DataFrame:
+    return P.profile_depth(_profiles(spark, base))
+
+
+def operator_labels(spark: SparkSession, base: str) -> DataFrame:
+    return P.operator_labels(_profiles(spark, base).accepted)
+
+
+def operator_named_objects(spark: SparkSession, base: str) -> DataFrame:
+    return P.operator_named_objects(_profiles(spark, base).accepted)
+
+
+def operator_subtitles(spark: SparkSession, base: str) -> DataFrame:
+    return P.operator_subtitles(_profiles(spark, base).accepted)
+
+
+def top_operators_by_time(spark: SparkSession, base: str) -> DataFrame:
+    return P.top_operators_by_time(_profiles(spark, base).ingest)
+
+
+def time_breakdown_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return P.time_breakdown_by_category(_profiles(spark, base).accepted)
+
+
+def operator_children(spark: SparkSession, base: str) -> DataFrame:
+    return P.operator_children(_profiles(spark, base).ingest)
+
+
+def object_name_canonical(spark: SparkSession, base: str) -> DataFrame:
+    return P.object_name_canonical(_profiles(spark, base).ingest)
+
+
+def operator_type_time_share(spark: SparkSession, base: str) -> DataFrame:
+    ingest = _profiles(spark, base).ingest
+    return P.operator_type_time_share(ingest, P.top_operators_by_time(ingest))
+
+
+def profile_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Node and relationship CSVs per accepted query, raw rows as JSON, rejects with reasons."""
+    profiles = _profiles(spark, base)
+    return E.export_profiles(profiles, new_run_dir(spark, "profile_export"))
+
+
+# -- lineage -------------------------------------------------------------------------
+def _lineage_inputs(spark: SparkSession, base: str):
+    accepted = _profiles(spark, base).accepted
+    return accepted, L.lineage_target(accepted)
+
+
+def lineage_target(spark: SparkSession, base: str) -> DataFrame:
+    return _lineage_inputs(spark, base)[1]
+
+
+def lineage_sources(spark: SparkSession, base: str) -> DataFrame:
+    return L.lineage_sources(*_lineage_inputs(spark, base))
+
+
+def lineage_joins(spark: SparkSession, base: str) -> DataFrame:
+    return L.lineage_joins(*_lineage_inputs(spark, base))
+
+
+def lineage_metrics(spark: SparkSession, base: str) -> DataFrame:
+    accepted, target = _lineage_inputs(spark, base)
+    return L.lineage_metrics(L.lineage_sources(accepted, target), L.lineage_joins(accepted, target), target)
+
+
+def lineage_expected_diff(spark: SparkSession, base: str) -> DataFrame:
+    accepted, target = _lineage_inputs(spark, base)
+    return L.lineage_expected_diff(spark, L.lineage_sources(accepted, target), target, ProfileParams().expected_sources)
+
+
+def table_lineage_export(spark: SparkSession, base: str) -> DataFrame:
+    """Lineage rows per query; one JSON lineage document per query and the skipped queries are written."""
+    accepted, target = _lineage_inputs(spark, base)
+    return E.export_lineage(accepted, target, new_run_dir(spark, "lineage_export"))
+
+
+def lineage_upstream(spark: SparkSession, base: str) -> DataFrame:
+    """Tables upstream of the most often created target table (ties: smallest name), depth 5."""
+    accepted, target = _lineage_inputs(spark, base)
+    path = new_run_dir(spark, "lineage_edges")
+    sinks.write_parquet(L.table_lineage(accepted, target).select("source_table", "target_table").distinct(), path)
+    edges = spark.read.parquet(path)
+    start = (
+        target.groupBy("target_table").count().orderBy(F.col("count").desc(), F.col("target_table").asc()).limit(1).collect()
+    )
+    name = start[0]["target_table"] if start else ""
+    return L.lineage_upstream(edges, name, ProfileParams().upstream_max_depth)
+
+
+# -- statement history ---------------------------------------------------------------
+def _tagged(spark: SparkSession, base: str) -> DataFrame:
+    return H.tagged_statements(read_table(spark, base, "statement_history"))
+
+
+def statement_targets(spark: SparkSession, base: str) -> DataFrame:
+    return H.statement_targets(H.unique_statements(read_table(spark, base, "statement_history")))
+
+
+def query_tag_parse(spark: SparkSession, base: str) -> DataFrame:
+    return H.parsed_tags(H.unique_statements(read_table(spark, base, "statement_history")))
+
+
+def phase_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Evidence per phase; the one-line summaries are written next to it."""
+    evidence = H.phase_evidence(_tagged(spark, base))
+    run_dir = new_run_dir(spark, "phase_evidence")
+    sinks.write_parquet(evidence, f"{run_dir}/evidence")
+    written = spark.read.parquet(f"{run_dir}/evidence")
+    H.summary_lines(written).coalesce(1).write.mode("overwrite").text(f"{run_dir}/summary")
+    return written
+
+
+def profile_acceptance(spark: SparkSession, base: str) -> DataFrame:
+    evidence = H.phase_evidence(_tagged(spark, base))
+    accepted = _profiles(spark, base).verdicts.filter(F.col("reason").isNull()).select(F.col("profile_id").alias("query_id"))
+    return H.profile_acceptance(evidence, accepted)
+
+
+def run_disjointness_check(spark: SparkSession, base: str) -> DataFrame:
+    return H.run_disjointness(H.phase_evidence(_tagged(spark, base)))
+
+
+def latest_runs(spark: SparkSession, base: str) -> DataFrame:
+    return H.latest_runs(read_table(spark, base, "ctas_runs"))
+
+
+def statement_phase_timing(spark: SparkSession, base: str) -> DataFrame:
+    return H.statement_phase_timing(_tagged(spark, base))
+
+
+def failed_statement_report(spark: SparkSession, base: str) -> DataFrame:
+    return H.failed_statements(_tagged(spark, base))
+
+
+def statement_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return H.statement_latency_percentiles(_tagged(spark, base))
+
+
+def ctas_profile_join(spark: SparkSession, base: str) -> DataFrame:
+    accepted, target = _lineage_inputs(spark, base)
+    metrics = L.lineage_metrics(L.lineage_sources(accepted, target), L.lineage_joins(accepted, target), target)
+    tagged = _tagged(spark, base)
+    return H.ctas_profile_join(H.phase_evidence(tagged), tagged, target, metrics)
+
+
+def run_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Statements of the session and exact tag of the earliest tagged statement, from its start time on."""
+    tagged = _tagged(spark, base).filter(F.col("tag_valid"))
+    first = tagged.orderBy("start_time", "query_id").select("session_id", "query_tag", "start_time").limit(1).collect()
+    if not first:
+        return H.run_statements(read_table(spark, base, "statement_history"), -1, "", "1970-01-01")
+    f = first[0]
+    return H.run_statements(read_table(spark, base, "statement_history"), f["session_id"], f["query_tag"], f["start_time"])

@@ -56,3 +56,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/riskfold/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Grouped pandas functions are pickled by reference to their module, so the
+    workers must be able to import ``riskfold``; the package is zipped into the
+    run folder and distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_riskfold_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/riskfold/code/{uuid.uuid4().hex}/riskfold.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("shipping code to a non-local checkpoint folder needs the package installed on executors")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    sc._riskfold_shipped = True
