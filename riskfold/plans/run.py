@@ -49,7 +49,7 @@ def write_landing(spark: SparkSession, landing: Landing, run_dir: str) -> dict[s
         classified = spark.read.parquet(classified_path)
         staged = Landing({}, landing.params)
         staged._cache["classified:" + spec.name] = classified
-        sinks.write_parquet(staged.valid(spec.name), f"{run_dir}/landing/{spec.name}")
+        sinks.write_parquet(staged.valid_from_classified(spec.name), f"{run_dir}/landing/{spec.name}")
         sinks.write_parquet(staged.quarantine(spec.name), f"{run_dir}/quarantine/{spec.name}")
         valid[spec.name] = spark.read.parquet(f"{run_dir}/landing/{spec.name}")
     return valid
