@@ -23,6 +23,7 @@ from riskfold.operators import profile as P
 from riskfold.operators.landing import quarantine_summary as _quarantine_summary
 from riskfold.params import DEFAULT_CUTOFF, ExposureParams, ProfileParams
 from riskfold.plans import exports as E
+from riskfold.plans import incremental as I
 from riskfold.plans import run as R
 from riskfold.plans.model import ExposureModel
 from riskfold.session import new_run_dir
@@ -453,3 +454,30 @@ def run_statements(spark: SparkSession, base: str) -> DataFrame:
         return H.run_statements(read_table(spark, base, "statement_history"), -1, "", "1970-01-01")
     f = first[0]
     return H.run_statements(read_table(spark, base, "statement_history"), f["session_id"], f["query_tag"], f["start_time"])
+
+
+# -- recovery revisions applied batch by batch --------------------------------
+def _account_rates(spark: SparkSession, model: ExposureModel, run_dir: str) -> DataFrame:
+    """Discount rate of every valid account, written once per run (read by every batch)."""
+    path = f"{run_dir}/rates"
+    sinks.write_parquet(model.accounts.select("account_id", "discount_bps"), path)
+    return spark.read.parquet(path)
+
+
+def recovery_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Current version of every event after merging recovery rows one UTC day of ``loaded_at`` at a time."""
+    model = _model(spark, base)
+    run_dir = new_run_dir(spark, "recovery_upsert")
+    rates = _account_rates(spark, model, run_dir)
+    return I.upsert_recoveries(spark, model.raw["recovery_forecasts"], rates, run_dir, model.params)
+
+
+def exposure_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Customer exposure refreshed batch by batch as recovery revisions arrive, one UTC day at a time."""
+    model = _model(spark, base)
+    run_dir = new_run_dir(spark, "exposure_refresh")
+    rates = _account_rates(spark, model, run_dir)
+    collateral_path = f"{run_dir}/account_collateral"
+    sinks.write_parquet(model.account_collateral, collateral_path)
+    collateral = spark.read.parquet(collateral_path)
+    return I.refresh_exposure(spark, model.raw["recovery_forecasts"], rates, collateral, run_dir, model.params)

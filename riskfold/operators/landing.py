@@ -249,6 +249,17 @@ class Landing:
         nulls, bad_domain = _null_or_domain(spec, self.params.reporting_day)
         return self.raw[spec.name].filter(~nulls & ~bad_domain)
 
+    def row_checked(self, table: str) -> DataFrame:
+        """Raw rows of ``table`` that pass the null and domain rules (no cross-row rules)."""
+        return self._row_checked({t.name: t for t in CREDIT_TABLES}[table])
+
+    def row_rejects(self, table: str) -> DataFrame:
+        """Raw rows of ``table`` that break a null or domain rule, with that first reason."""
+        spec = {t.name: t for t in CREDIT_TABLES}[table]
+        nulls, bad_domain = _null_or_domain(spec, self.params.reporting_day)
+        reason = _first_reason((nulls, "null"), (bad_domain, "domain"))
+        return self.raw[table].withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
     def accounts_with_borrower(self) -> DataFrame:
         """Valid accounts joined with their valid borrower's attributes (one salted join)."""
 
