@@ -36,13 +36,19 @@ def normalize_ids(stats: DataFrame) -> DataFrame:
     return d.select("raw_query_id", F.when(is_uuid(n), n).alias("query_id"), is_uuid(n).alias("valid"))
 
 
+def profile_key(query_id: Column) -> Column:
+    """The profile a raw operator row belongs to: its normalized UUID, else its id without spaces."""
+    norm = normalize_query_id(query_id)
+    return F.when(is_uuid(norm), norm).otherwise(strip_spaces(query_id))
+
+
 def decode_operators(stats: DataFrame) -> DataFrame:
     """Every raw operator row decoded, with its profile key and row-level rule flags."""
     norm = normalize_query_id(F.col("query_id"))
     valid_id = is_uuid(norm)
     d = stats.select(
         *[F.col(c).alias("raw_" + c) for c in RAW_COLUMNS],
-        F.when(valid_id, norm).otherwise(strip_spaces(F.col("query_id"))).alias("profile_id"),
+        profile_key(F.col("query_id")).alias("profile_id"),
         valid_id.alias("id_ok"),
         J.decode(F.col("parent_operators")).alias("_parents_v"),
         J.decode(F.col("operator_attributes")).alias("attrs"),
