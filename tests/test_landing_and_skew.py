@@ -1,0 +1,67 @@
+"""Strict landing with quarantine, and salted joins that equal the plain join."""
+
+from __future__ import annotations
+
+from conftest import DAY, credit_tables
+
+from pyspark.sql import functions as F
+
+from riskfold.operators.landing import Landing, quarantine_summary
+from riskfold.operators.skew import find_hot_keys, salted_join
+from riskfold.params import ExposureParams
+
+
+def _landing(spark):
+    rows = {
+        "borrowers": [
+            (1, "RETAIL", "SE", 3, 200, DAY),
+            (1, "RETAIL", "SE", 3, 200, DAY),  # exact repeat: loaded once
+            (2, "SME", "DE", 5, 150, DAY),
+            (2, "SME", "DE", 6, 150, DAY),  # conflicting re-send: both rejected
+            (3, "BANK", "SE", 3, 200, DAY),  # segment outside its domain
+            (4, None, "SE", 3, 200, DAY),  # missing value
+        ],
+        "credit_accounts": [
+            (10, 1, "TERM", 1, 1, 100, DAY),
+            (11, 2, "TERM", 1, 1, 100, DAY),  # borrower rejected: orphan
+        ],
+    }
+    return Landing(credit_tables(spark, **rows), ExposureParams())
+
+
+def test_valid_rows_and_reasons(spark):
+    landing = _landing(spark)
+    assert [r["customer_id"] for r in landing.valid("borrowers").collect()] == [1]
+    assert [r["account_id"] for r in landing.valid("credit_accounts").collect()] == [10]
+    reasons = {(r["table_name"], r["reason"]): r["rejected_rows"] for r in quarantine_summary(landing).collect()}
+    assert reasons[("borrowers", "conflict")] == 2
+    assert reasons[("borrowers", "domain")] == 1
+    assert reasons[("borrowers", "null")] == 1
+    assert reasons[("borrowers", "repeat")] == 1
+    assert reasons[("credit_accounts", "orphan")] == 1
+
+
+def test_short_path_equals_row_classification(spark, data_dir):
+    from riskfold.sources.tables import CREDIT_TABLES, read_credit_tables
+
+    landing = Landing(read_credit_tables(spark, f"{data_dir}/sf0.001"), ExposureParams())
+    for spec in CREDIT_TABLES:
+        a = landing.valid(spec.name).select(*spec.columns)
+        b = landing.valid_from_classified(spec.name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, spec.name
+
+
+def test_salted_join_equals_plain_join(spark):
+    # one key holds most of the rows of the large side
+    big = spark.range(5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.col("id").alias("v"),
+    )
+    lookup = spark.range(60).select(F.col("id").alias("k"), (F.col("id") * 100).alias("w"))
+    hot = find_hot_keys(big.select("k"), ["k"], min_rows=500)
+    assert hot is not None and 1 in [r["k"] for r in hot.collect()]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        a = salted_join(big, lookup.filter(F.col("k") != 7), ["k"], how, hot)
+        b = big.join(lookup.filter(F.col("k") != 7), ["k"], how)
+        assert a.exceptAll(b.select(*a.columns)).count() == 0
+        assert b.select(*a.columns).exceptAll(a).count() == 0
