@@ -63,6 +63,25 @@ def ead_lgd_quantiles(lgd_wide: DataFrame) -> DataFrame:
     )
 
 
+# The same report in SQL over the raw recovery table, for cross-checking.
+RECOVERY_ROW_SKEW_SQL = """
+WITH per_account AS (
+    SELECT account_id, COUNT(*) AS row_count, COUNT(DISTINCT recovery_event_id) AS event_count
+    FROM recovery_forecasts
+    GROUP BY account_id
+),
+total AS (SELECT COUNT(*) AS n FROM recovery_forecasts)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY row_count DESC, account_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       account_id,
+       CAST(row_count AS BIGINT) AS rows,
+       CAST(event_count AS BIGINT) AS events,
+       CAST(row_count AS DOUBLE) / total.n AS share
+FROM per_account CROSS JOIN total
+ORDER BY row_count DESC, account_id ASC NULLS FIRST
+LIMIT 10
+"""
+
+
 def recovery_row_skew(raw_recoveries: DataFrame, top: int = 10) -> DataFrame:
     """The accounts holding the most raw recovery rows, with their share of the table."""
     per = raw_recoveries.groupBy("account_id").agg(
