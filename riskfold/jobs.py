@@ -178,9 +178,10 @@ def input_checks(spark: SparkSession, base: str) -> DataFrame:
 
 def result_checks(spark: SparkSession, base: str) -> DataFrame:
     """The result check suite over the checkpoints and the customer table."""
-    path = new_run_dir(spark, "result_checks")
-    sinks.write_parquet(C.result_check_suite(_model(spark, base)), path)
-    return spark.read.parquet(path)
+    run_dir = new_run_dir(spark, "result_checks")
+    model, _, _ = R.materialized_model(spark, read_credit_tables(spark, base), run_dir)
+    sinks.write_parquet(C.result_check_suite(model), f"{run_dir}/checks")
+    return spark.read.parquet(f"{run_dir}/checks")
 
 
 def checkpoint_checks(spark: SparkSession, base: str) -> DataFrame:

@@ -113,6 +113,32 @@ def create_final_table(spark: SparkSession, model: ExposureModel, table_root: st
     return version, staged
 
 
+def materialized_model(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    run_dir: str,
+    params: ExposureParams = ExposureParams(),
+    reuse_checkpoints: bool = False,
+) -> tuple[ExposureModel, str, list[str]]:
+    """Landing tables, the three account checkpoints and a staged customer table, all written below ``run_dir``.
+
+    Checks read the written tables instead of recomputing the account chain
+    once per check.  Returns the model over the written tables, the staged
+    table version and the names of checkpoints reused from an earlier run.
+    """
+    landing = Landing(raw, params)
+    if reuse_checkpoints and all(sinks.path_exists(spark, f"{run_dir}/landing/{t.name}/_SUCCESS") for t in CREDIT_TABLES):
+        valid = {t.name: spark.read.parquet(f"{run_dir}/landing/{t.name}") for t in CREDIT_TABLES}
+    else:
+        valid = write_landing(spark, landing, run_dir)
+    model = model_from_landing(raw, valid, params)
+    model, reused = build_checkpoints(spark, model, run_dir, reuse_checkpoints)
+    version, staged = create_final_table(spark, model, f"{run_dir}/customer_exposure")
+    final_model = model.with_checkpoints(model.account_ead, model.account_collateral, model.account_lgd)
+    final_model.__dict__["customer_exposure"] = staged
+    return final_model, version, reused
+
+
 def run_exposure(
     spark: SparkSession,
     base: str,
@@ -128,18 +154,9 @@ def run_exposure(
     run_dir = run_dir or new_run_dir(spark, "exposure")
     record = RunRecord(run_id=str(uuid.uuid4()), run_dir=run_dir)
     raw = read_credit_tables(spark, base)
-    landing = Landing(raw, params)
-    if reuse_checkpoints and all(sinks.path_exists(spark, f"{run_dir}/landing/{t.name}/_SUCCESS") for t in CREDIT_TABLES):
-        valid = {t.name: spark.read.parquet(f"{run_dir}/landing/{t.name}") for t in CREDIT_TABLES}
-    else:
-        valid = write_landing(spark, landing, run_dir)
     sinks.write_parquet(C.input_check_suite(raw, params), f"{run_dir}/checks/input")
-    model = model_from_landing(raw, valid, params)
-    model, record.reused_checkpoints = build_checkpoints(spark, model, run_dir, reuse_checkpoints)
+    final_model, version, record.reused_checkpoints = materialized_model(spark, raw, run_dir, params, reuse_checkpoints)
     table_root = f"{run_dir}/customer_exposure"
-    version, staged = create_final_table(spark, model, table_root)
-    final_model = model.with_checkpoints(model.account_ead, model.account_collateral, model.account_lgd)
-    final_model.__dict__["customer_exposure"] = staged
     results_path = f"{run_dir}/checks/result"
     sinks.write_parquet(C.result_check_suite(final_model, params), results_path)
     record.checks = C.assert_passed(spark.read.parquet(results_path))
