@@ -277,7 +277,7 @@ def late_revision_impact(spark: SparkSession, base: str) -> DataFrame:
 
 # -- query profiles --------------------------------------------------------------
 def _profiles(spark: SparkSession, base: str) -> P.Profiles:
-    return P.Profiles(read_table(spark, base, "operator_stats"))
+    return P.Profiles(read_table(spark, base, "operator_stats"), work_dir=new_run_dir(spark, "profiles"))
 
 
 def query_id_normalize(spark: SparkSession, base: str) -> DataFrame:

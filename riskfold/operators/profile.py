@@ -138,18 +138,30 @@ def _first_failure(flags: list[tuple[Column, str]]) -> Column:
 class Profiles:
     """Decoded operators, rejected profiles and accepted operators of one operator-statistics table."""
 
-    def __init__(self, stats: DataFrame):
+    def __init__(self, stats: DataFrame, work_dir: str | None = None):
+        """``work_dir``: where the decoded operators and depths are written once, if given.
+
+        Both feed several branches of every profile plan (rule checks, depths,
+        nodes, edges, labels); written once they are read instead of decoded
+        and walked again per branch.
+        """
         self.stats = stats
+        self.work_dir = work_dir
         self._memo: dict[str, DataFrame] = {}
 
-    def _get(self, name, build):
+    def _get(self, name, build, written: bool = False):
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            if written and self.work_dir:
+                path = f"{self.work_dir}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = df.sparkSession.read.parquet(path)
+            self._memo[name] = df
         return self._memo[name]
 
     @property
     def decoded(self) -> DataFrame:
-        return self._get("decoded", lambda: decode_operators(self.stats))
+        return self._get("decoded", lambda: decode_operators(self.stats), written=True)
 
     def _verdicts(self) -> DataFrame:
         """Per profile: raw row count and the first rule broken before the cycle test."""
@@ -196,7 +208,7 @@ class Profiles:
             )
             return step_depths(ops)
 
-        return self._get("depths", build)
+        return self._get("depths", build, written=True)
 
     @property
     def verdicts(self) -> DataFrame:
