@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -59,29 +62,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per session).
+    """Make this package importable in the executors' Python workers (once per session).
 
-    Grouped pandas functions are pickled by reference to their module, so the
-    workers must be able to import ``riskfold``; the package is zipped into the
-    run folder and distributed with ``addPyFile``.
+    Functions that run in workers are pickled by reference to their module. The
+    package is zipped on the machine that starts the job, and Spark hands the
+    zip to every executor, so nothing depends on where checkpoints are kept.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_riskfold_shipped", False):
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_root(spark)}/riskfold/code/{uuid.uuid4().hex}/riskfold.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("shipping code to a non-local checkpoint folder needs the package installed on executors")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(local)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="riskfold-")) / "riskfold.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for module in sorted(package.rglob("*.py")):
+            bundle.write(module, module.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     sc._riskfold_shipped = True
