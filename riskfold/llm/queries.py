@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import contamination, packing, token_files
+from riskfold.llm import contamination, language, packing, quality, token_files, toxicity
+from riskfold.llm.tables import id_remainder
 from riskfold.session import new_run_dir
 
+#: A score from which a label counts as 1.
+ACCEPTED_SCORE = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -39,6 +42,36 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Chance that each document is toxic; a third of the labels is held out."""
+    documents = _table(spark, base, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 3) == 1
+    model = toxicity.fit_toxicity(documents, _table(spark, base, "labels").where(~held_out))
+    return _scored(documents, held_out, toxicity.toxicity_score(model))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Chance that each document is of good quality; a quarter of the labels is held out."""
+    documents = _table(spark, base, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 4) == 2
+    model = quality.fit_quality(documents, _table(spark, base, "labels").where(~held_out))
+    return _scored(documents, held_out, quality.quality_score(model))
+
+
+def _scored(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of each document; a fifth of the known languages is held out."""
+    documents = _table(spark, base, "documents").select("doc_id", "text", "lang")
+    held_out = id_remainder("doc_id", 5) == 0
+    model = language.fit_language(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language.language_of(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     packed = packing.pack_documents(_table(spark, base, "documents"), tokenizer_definition(), keep_ids=False)

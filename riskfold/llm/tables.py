@@ -31,19 +31,18 @@ def id_remainder(column: str | Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-def balanced_sample(frame: DataFrame, label: str, key: str, per_label: int, max_labels: int = 256) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label``, chosen by a hash of ``key``.
+def balanced_sample(frame: DataFrame, label: str, key: str, rows: int, max_labels: int = 256) -> DataFrame:
+    """About ``rows`` rows, as many of each value of ``label``, chosen by a hash of ``key``.
 
     The counts of each value set the share of its rows that is taken, so the
-    sample is bounded by ``per_label * max_labels`` whatever the size of the
-    table, and needs no sort. Rows without a label are left out.
+    sample stays as small whatever the size of the table, and needs no sort.
+    Rows without a label are left out, as are the rarest labels past ``max_labels``.
     """
     frame = frame.where(F.col(label).isNotNull())
     counts = frame.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels).collect()
-    if not counts:
-        return frame.limit(0)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
     chosen = F.lit(False)
     for value, count in counts:
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < int(1_000_000 * min(1.0, per_label / count)) + 1))
+        share = min(1.0, rows / len(counts) / count)
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < round(1_000_000 * share)))
     return frame.where(chosen)
