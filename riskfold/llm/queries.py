@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import contamination, language, packing, quality, token_files, toxicity
+from riskfold.llm import contamination, language, licenses, packing, quality, token_files, toxicity
 from riskfold.llm.tables import id_remainder
 from riskfold.session import new_run_dir
 
@@ -63,6 +63,11 @@ def _scored(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
 
+def stated_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that each document states."""
+    return licenses.scan_licenses(_table(spark, base, "documents"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Language of each document; a fifth of the known languages is held out."""
     documents = _table(spark, base, "documents").select("doc_id", "text", "lang")
