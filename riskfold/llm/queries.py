@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import contamination, language, licenses, packing, quality, token_files, toxicity
+from riskfold.llm import contamination, language, licenses, near_text, near_vectors, packing, quality, token_files, toxicity
 from riskfold.llm.tables import id_remainder
 from riskfold.session import new_run_dir
 
@@ -77,6 +77,16 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Class and group of each document among exact and near copies."""
+    return near_text.near_duplicates(_table(spark, base, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and group of each embedding."""
+    return near_vectors.link_vectors(_table(spark, base, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     packed = packing.pack_documents(_table(spark, base, "documents"), tokenizer_definition(), keep_ids=False)
