@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import contamination, language, licenses, near_text, near_vectors, packing, quality, token_files, toxicity
+from riskfold.llm import (
+    contamination,
+    language,
+    licenses,
+    near_text,
+    near_vectors,
+    packing,
+    quality,
+    substrings,
+    token_files,
+    toxicity,
+)
 from riskfold.llm.tables import id_remainder
 from riskfold.session import new_run_dir
 
@@ -82,6 +93,11 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return near_text.near_duplicates(_table(spark, base, "documents"))
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of each document without byte strings that stand more than once."""
+    return substrings.repeat_report(_table(spark, base, "documents"))
+
+
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Links and group of each embedding."""
     return near_vectors.link_vectors(_table(spark, base, "embeddings"))
