@@ -31,6 +31,8 @@ PARTS, PART_SLOTS = 256, 1 << 19
 #: Texts are scanned in pieces of this length, so that a place fits into the low bits of a hash.
 PIECE_BYTES = 1 << 22
 PLACE_BITS = np.uint64(22 + 1)
+#: Surroundings that leave a Python worker at a time.
+SENT_ROWS = 20_000
 #: Surroundings that one suffix array is built over, if a single anchor has no more.
 CHUNK_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -105,7 +107,7 @@ def repeated_anchor_map(texts: DataFrame, length: int) -> np.ndarray:
 
 def _surroundings(marked, length: int):
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = marked.value
+        bits, names = marked.value, ["anchor", "place", "bytes", "text_key", "start"]
         for batch in batches:
             rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
@@ -115,7 +117,10 @@ def _surroundings(marked, length: int):
                     parts = (part[kept].tolist() for part in (hashes.view(np.int64), places, starts, numbers))
                     for anchor, place, start, number in zip(*parts):
                         rows.append((anchor, place - start, text[start : start + number + length - 1], key, start))
-            yield pd.DataFrame(rows, columns=["anchor", "place", "bytes", "text_key", "start"])
+                        if len(rows) == SENT_ROWS:
+                            yield pd.DataFrame(rows, columns=names)
+                            rows = []
+            yield pd.DataFrame(rows, columns=names)
 
     return surroundings
 
