@@ -74,37 +74,45 @@ def anchored_ranges(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.n
         yield hashes[places[first]], places[first] + piece, first + piece, np.diff(np.append(first, len(places)))
 
 
-def _anchor_slots(length: int):
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [hashes for text in batch["text"] for hashes, *_ in anchored_ranges(text, length)]
-            if found:
-                slot = np.sort(np.concatenate(found) >> np.uint64(64 - 27)).astype(np.uint32)
-                edges = np.searchsorted(slot, np.arange(PARTS + 1) * PART_SLOTS)
-                parts = [(slot[a:b] & np.uint32(PART_SLOTS - 1)).tobytes() for a, b in zip(edges, edges[1:])]
-                yield pd.DataFrame({"part": range(PARTS), "slots": parts})
-
-    return slots
+def _slots(hashes: np.ndarray) -> pd.DataFrame:
+    """The slots that hashes fall into, for each part of the map."""
+    slot = np.sort(hashes.astype(np.uint64) >> np.uint64(64 - 27)).astype(np.uint32)
+    edges = np.searchsorted(slot, np.arange(PARTS + 1) * PART_SLOTS)
+    parts = [(slot[a:b] & np.uint32(PART_SLOTS - 1)).tobytes() for a, b in zip(edges, edges[1:])]
+    return pd.DataFrame({"part": range(PARTS), "slots": parts})
 
 
-def _mark_repeated(group: pd.DataFrame) -> pd.DataFrame:
-    counts = np.zeros(PART_SLOTS, np.uint8)
-    for slots in group["slots"]:
-        found, times = np.unique(np.frombuffer(slots, np.uint32), return_counts=True)
-        counts[found] = np.minimum(counts[found] + times, 2)
-    return pd.DataFrame({"part": group["part"][:1], "bits": [np.packbits(counts > 1).tobytes()]})
+def slot_map(slots: DataFrame, times: int) -> np.ndarray:
+    """One bit per slot, set if it was hit at least ``times`` times (once or twice)."""
 
+    def mark(group: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(PART_SLOTS, np.uint8)
+        for packed in group["slots"]:
+            found, hits = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
+            counts[found] = np.minimum(counts[found] + hits, 2)
+        return pd.DataFrame({"part": group["part"][:1], "bits": [np.packbits(counts >= times).tobytes()]})
 
-def repeated_anchor_map(texts: DataFrame, length: int) -> np.ndarray:
-    """One bit per slot of anchor hashes, set if two anchors or more fell into it."""
-    slots = texts.mapInPandas(_anchor_slots(length), "part int, slots binary")
-    parts = slots.groupBy("part").applyInPandas(_mark_repeated, "part int, bits binary").collect()
     bits = np.zeros((PARTS, PART_SLOTS // 8), np.uint8)
-    for part, found in parts:
+    for part, found in slots.groupBy("part").applyInPandas(mark, "part int, bits binary").collect():
         bits[part] = np.frombuffer(found, np.uint8)
     return bits.ravel()
 
 
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes.astype(np.uint64) >> np.uint64(64 - 27)).astype(np.int64)
+    return (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+
+
+def _anchor_slots(length: int):
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [hashes for text in batch["text"] for hashes, *_ in anchored_ranges(text, length)]
+            if found:
+                yield _slots(np.concatenate(found))
+
+    return slots
+
+
 def _surroundings(marked, length: int):
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits, names = marked.value, ["anchor", "place", "bytes", "text_key", "start"]
@@ -112,8 +120,7 @@ def _surroundings(marked, length: int):
             rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
                 for hashes, places, starts, numbers in anchored_ranges(text, length):
-                    slot = (hashes >> np.uint64(64 - 27)).astype(np.int64)
-                    kept = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
+                    kept = _is_set(bits, hashes)
                     parts = (part[kept].tolist() for part in (hashes.view(np.int64), places, starts, numbers))
                     for anchor, place, start, number in zip(*parts):
                         rows.append((anchor, place - start, text[start : start + number + length - 1], key, start))
@@ -206,19 +213,38 @@ def _shared_spans(length: int):
 
 
 def _with_spans(documents: DataFrame, length: int) -> DataFrame:
-    """``documents`` with the repeated spans of each text: ``repeats``, an array of (first, end), or null."""
+    """``documents`` with the repeated spans of each text: ``repeats``, an array of (first, end), or null.
+
+    Most texts without repeats are told by a bit map of those that have some, and
+    stay where they are.
+    """
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(text_bytes().alias("text")).where(F.length("text") >= length)
-    marked = spark.sparkContext.broadcast(repeated_anchor_map(texts, length))
+    anchors = slot_map(texts.mapInPandas(_anchor_slots(length), "part int, slots binary"), 2)
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
-    found = keyed.mapInPandas(_surroundings(marked, length), "anchor long, place int, bytes binary, text_key long, start long")
+    surroundings = _surroundings(spark.sparkContext.broadcast(anchors), length)
+    found = keyed.mapInPandas(surroundings, "anchor long, place int, bytes binary, text_key long, start long")
     together = found.repartition("anchor").sortWithinPartitions("anchor")
     spans = written(together.mapInPandas(_shared_spans(length), "text_key long, first long, end long"), "repeats")
     by_text = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
-    return documents.drop("repeats").join(
-        by_text.withColumnRenamed("text_key", "repeats_key"), F.xxhash64(text_bytes()) == F.col("repeats_key"), "left"
-    ).drop("repeats_key")
+
+    def key_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_slots(batch["text_key"].to_numpy()) for batch in batches)
+
+    keys = slot_map(spans.select("text_key").distinct().mapInPandas(key_slots, "part int, slots binary"), 1)
+    marked = spark.sparkContext.broadcast(keys)
+
+    @F.pandas_udf("boolean")
+    def may_repeat(values: pd.Series) -> pd.Series:
+        return pd.Series(_is_set(marked.value, values.to_numpy()))
+
+    key, plain = F.xxhash64(text_bytes()), documents.drop("repeats")
+    joined = plain.where(may_repeat(key)).join(
+        by_text.withColumnRenamed("text_key", "repeats_key"), key == F.col("repeats_key"), "left"
+    )
+    rest = plain.where(~may_repeat(key)).withColumn("repeats", F.lit(None).cast(by_text.schema["repeats"].dataType))
+    return joined.drop("repeats_key").unionByName(rest)
 
 
 def _kept(text: bytes, repeats: list | None) -> tuple[bytes, int]:
