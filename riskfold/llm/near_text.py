@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_REGISTERS = 5
 BATCH_TEXTS = 500
+#: Texts of one family of copies that are compared at a time with as many others.
+BLOCK_TEXTS = 500
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,8 +119,8 @@ def near_duplicates(
     Documents with the same shingles form a class, named by its smallest id.
     Classes are linked if their Jaccard similarity is at least ``similarity``, and
     ``group_id`` is the smallest id reachable by links. Within a band only links to
-    one member are tried at first; members that this leaves in different groups
-    are then compared with each other, so that no link between groups is missed.
+    one member are tried at first; families that this leaves in different groups
+    are then compared in blocks, so that no link between groups is missed.
     A text without words is like no other. Rows with a null id are left out.
     """
     spark = documents.sparkSession
@@ -142,8 +144,7 @@ def near_duplicates(
     tried = buckets.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = written(_similar(tried, sets, similarity), "text_links")
     groups = connected_components(links)
-    links = links.union(written(_similar(_untried(buckets.where("texts > 2"), groups, tried), sets, similarity), "text_links"))
-    groups = connected_components(links)
+    groups = connected_components(links.union(_untried_links(tried, groups, sets, similarity)))
 
     known = members.select("doc_id", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
     found = known.select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))
@@ -157,19 +158,52 @@ def near_duplicates(
     )
 
 
-def _untried(buckets: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pairs that share a band but neither a group nor a comparison so far.
+def _untried_links(tried: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between groups of texts that share bands but were not all compared so far.
 
-    In each band the largest group is left whole: only the other members are
-    paired with all. Most bands have a single group and give no pairs.
+    Texts joined by shared bands are dealt into blocks of bounded size, and the
+    blocks are compared in pairs. Only one link per text is kept, so that the rows
+    do not grow with the square of a family of copies.
     """
+    families = connected_components(tried)
     group = F.coalesce("component", "doc_id").alias("group")
-    grouped = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", group)
-    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("texts"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("texts", "group")).alias("top"), F.count("*").alias("groups"))
-    mixed = grouped.join(largest.where("groups > 1").select("band", F.col("top.group").alias("top")), "band")
-    others = mixed.where("group <> top").select("band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"))
-    pairs = others.join(mixed, "band").where("group <> group_a").select(
-        F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")
+    family = F.coalesce("family", "doc_id").alias("family")
+    named = (
+        sets.select("doc_id")
+        .join(families.toDF("doc_id", "family"), "doc_id", "left")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", family, group)
+    )
+    sizes = named.groupBy("family").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = named.join(sizes.where("texts > 2 and low <> high").select("family", "texts"), "family")
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("block")
+    dealt = mixed.select("doc_id", "family", "group", block).join(sets, "doc_id")
+    blocks = written(
+        dealt.groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "group", "shingles")).alias("texts")), "blocks"
     )
-    return pairs.distinct().join(tried, ["a", "b"], "left_anti")
+    right = blocks.select("family", F.col("block").alias("other"), F.col("texts").alias("others"))
+    pairs = blocks.join(right, "family").where("block <= other").select("texts", "others")
+    return pairs.mapInPandas(_compare_blocks(similarity), "a long, b long")
+
+
+def _compare_blocks(similarity: float):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for texts, others in batch[["texts", "others"]].itertuples(index=False):
+                sizes = np.array([len(t["shingles"]) for t in others])
+                ids, groups = (np.array([t[name] for t in others]) for name in ("doc_id", "group"))
+                every = np.concatenate([np.asarray(t["shingles"], np.int64) for t in others])
+                order = np.argsort(every, kind="stable")
+                every, owner = every[order], np.repeat(np.arange(len(others)), sizes)[order]
+                for text in texts:
+                    own = np.asarray(text["shingles"], np.int64)
+                    first, end = np.searchsorted(every, own), np.searchsorted(every, own, side="right")
+                    hits = np.repeat(first - np.append(0, np.cumsum(end - first)[:-1]), end - first)
+                    common = np.bincount(owner[hits + np.arange(len(hits))], minlength=len(others))
+                    near = (common >= similarity * (len(own) + sizes - common)) & (groups != text["group"])
+                    _, one_each = np.unique(groups[near], return_index=True)
+                    found += [(text["doc_id"], other) for other in ids[near][one_each].tolist()]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return compare
