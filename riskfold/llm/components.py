@@ -8,8 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import written
-from riskfold.session import ship_package
+from riskfold.llm.tables import prepare_workers, written
 
 
 def _trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     until all nodes point straight at the smallest. Rounds grow with the
     logarithm of the graph's width, and each is written before the next.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     a, b = (F.col(name).cast("long") for name in links.columns[:2])
     found = written(links.select(a.alias("a"), b.alias("b")).where("a <> b").mapInPandas(_trees, "a long, b long"), "links")
     before = None

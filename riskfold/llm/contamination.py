@@ -18,9 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import text_bytes, written
+from riskfold.llm.tables import prepare_workers, text_bytes, written
 from riskfold.llm.words import word_offsets, words
-from riskfold.session import ship_package
 
 WINDOW_WORDS = 10
 #: Item text per automaton. A larger benchmark is scanned for in several passes.
@@ -132,7 +131,7 @@ def find_passages(
     count as hits but are not listed. Any column of that name is replaced.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     blocks = item_blocks(benchmark, window, block_bytes)
     block, frame, earlier = next(blocks), documents.drop(column), None
     while block is not None:

@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import balanced_sample, text_bytes
-from riskfold.session import ship_package
+from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes
 
 #: Documents with a known language that the regressions are fitted on, as many of each language.
 SAMPLE_ROWS = 3_000
@@ -81,7 +80,7 @@ def fit_language(
     documents: DataFrame, language: str = "lang", sample_rows: int = SAMPLE_ROWS, landmarks: int = LANDMARKS
 ) -> LanguageModel:
     """Learn the languages of ``documents`` from a bounded sample; rows without one teach nothing."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:

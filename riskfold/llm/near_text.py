@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
-from riskfold.llm.tables import text_bytes, written
+from riskfold.llm.tables import prepare_workers, text_bytes, written
 from riskfold.llm.words import words
-from riskfold.session import ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -124,7 +123,7 @@ def near_duplicates(
     A text without words is like no other. Rows with a null id are left out.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = _texts(documents)
     sketch = _sketch_texts(bands, band_registers, size, by_count=False)
     sketched = written(texts.mapInPandas(sketch, "doc_id long, same binary, bands array<long>"), "sketches")

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
-from riskfold.llm.tables import written
-from riskfold.session import ship_package
+from riskfold.llm.tables import prepare_workers, written
 
 SIMILARITY = 0.95
 #: Leading principal axes that the grid uses.
@@ -158,7 +157,7 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, block_rows:
     rows that share a ``vec_id`` count as vectors of their own.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()

@@ -18,9 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import text_bytes, written
+from riskfold.llm.tables import prepare_workers, text_bytes, written
 from riskfold.llm.tokens import shared_tokenizer
-from riskfold.session import ship_package
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, task int, place long"
@@ -112,7 +111,7 @@ def token_pieces(documents: DataFrame, definition: str, end_id: int = 0, capacit
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "place"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInPandas(cut, PIECES)
 
 

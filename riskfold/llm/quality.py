@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.boosting import BoostedTrees, fit_boosted_trees
-from riskfold.llm.tables import balanced_sample, text_bytes
-from riskfold.session import ship_package
+from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes
 
 #: Labelled documents that a classifier is fitted on, half of each label.
 SAMPLE_ROWS = 16_000
@@ -72,7 +71,7 @@ def fit_quality(
 
     Rows with a null id or label teach nothing. A label without its document is passed over.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.pandas_udf("array<double>")
     def statistics(texts: pd.Series) -> pd.Series:

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.suffix_array import suffix_array
-from riskfold.llm.tables import text_bytes, written
-from riskfold.session import ship_package
+from riskfold.llm.tables import prepare_workers, text_bytes, written
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
@@ -219,7 +218,7 @@ def _with_spans(documents: DataFrame, length: int) -> DataFrame:
     stay where they are.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.select(text_bytes().alias("text")).where(F.length("text") >= length)
     anchors = slot_map(texts.mapInPandas(_anchor_slots(length), "part int, slots binary"), 2)
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")

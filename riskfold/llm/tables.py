@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.session import new_run_dir
+from riskfold.session import new_run_dir, ship_package
+
+
+#: Rows that go to a Python worker at a time; texts can be long, and several batches are in memory at once.
+BATCH_ROWS = 1_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package known to the session's Python workers and keep their batches small."""
+    ship_package(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key)) > BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
 
 
 def written(frame: DataFrame, job: str) -> DataFrame:

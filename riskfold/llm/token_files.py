@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import text_bytes
+from riskfold.llm.tables import prepare_workers, text_bytes
 from riskfold.llm.tokens import shared_tokenizer
-from riskfold.session import ship_package
 
 FILE_COLUMNS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 ROW_GROUP_BYTES = 32 << 20
@@ -40,7 +39,7 @@ def write_token_files(
     ids of its part come before it. A null text is empty; rows without a
     ``doc_id`` come first.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +100,7 @@ def _with_starts(rows: DataFrame) -> DataFrame:
 
 def token_checksums(token_rows: DataFrame) -> DataFrame:
     """Replaces ``ids`` by ``ids_crc32``, the checksum of the ids as little-endian unsigned 32-bit integers."""
-    ship_package(token_rows.sparkSession)
+    prepare_workers(token_rows.sparkSession)
 
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

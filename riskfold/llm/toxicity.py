@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import balanced_sample, text_bytes
-from riskfold.session import ship_package
+from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes
 
 #: Labelled documents that the class counts come from, half of each label.
 SAMPLE_ROWS = 16_000
@@ -100,7 +99,7 @@ def fit_toxicity(
     becomes a chance. Rows with a null id or label teach nothing. Without labels
     every text gets the same score.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("doc_id").isNotNull())
     sample = balanced_sample(known, "label", "doc_id", sample_rows)
     kept_out = F.pmod(F.xxhash64("doc_id", F.lit("kept out")), F.lit(5)) == 0
