@@ -78,10 +78,10 @@ def discount(amount_micro: Column, rate_bps: Column, months: Column) -> Column:
     return (amount / power).cast(MONEY)
 
 
-def multiply_money(money: Column, factor: Column, factor_type: str = FRACTION) -> Column:
-    """money · factor rounded once to 6 digits.
+def share_of_money(money: Column, share: Column) -> Column:
+    """money times a share from 0 to 1, rounded once to 6 digits.
 
-    ``money`` is narrowed to decimal(18,6) (below 10^12 euros, checked by the
-    ANSI cast) so that the product keeps every digit before the rounding cast.
+    A share needs one digit before its point, so the whole product of any amount
+    fits a decimal of 38 digits.
     """
-    return (money.cast("decimal(18,6)") * factor.cast(factor_type)).cast(MONEY)
+    return (money.cast(MONEY) * share.cast("decimal(13,12)")).cast(MONEY)

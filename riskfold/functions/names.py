@@ -24,12 +24,6 @@ def is_uuid(c: Column) -> Column:
     return F.coalesce(c.rlike(UUID_PATTERN), F.lit(False))
 
 
-def canonical_query_id(raw: Column) -> Column:
-    """The normalized id when it is a UUID, else null."""
-    n = normalize_query_id(raw)
-    return F.when(is_uuid(n), n)
-
-
 def canonical_name(raw: Column) -> Column:
     """Quotes removed, upper-cased; a leading ``SY…`` account part of a four-part name dropped."""
     s = F.upper(F.regexp_replace(raw, '"', ""))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import analytics as A
 from riskfold.operators import checks as C
-from riskfold.operators import cohort as CO
 from riskfold.operators import exposure as X
 from riskfold.operators import history as H
 from riskfold.operators import lineage as L
@@ -27,8 +26,7 @@ from riskfold.plans import exports as E
 from riskfold.plans import incremental as I
 from riskfold.plans import run as R
 from riskfold.plans.model import ExposureModel
-from riskfold.session import new_run_dir, ship_package
-from riskfold.sources import generate as G
+from riskfold.session import new_run_dir
 from riskfold.sources import sinks
 from riskfold.sources.manifest import file_manifest as _file_manifest
 from riskfold.sources.tables import read_credit_tables, read_table, table_path
@@ -126,7 +124,7 @@ def exposure_full_run(spark: SparkSession, base: str) -> DataFrame:
 
 def exposure_resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
     """Re-run into the stable folder of these inputs, reusing complete checkpoints."""
-    table, _ = R.run_exposure(spark, base, run_dir=R.resume_dir(spark, base), reuse_checkpoints=True)
+    table, _ = R.run_exposure(spark, base, run_dir=R.resume_dir(spark, base, ExposureParams()), reuse_checkpoints=True)
     return table.select("customer_id", "reporting_date", "total_ead", "capped_recovery", "lgd_amount", "ead_weighted_lgd")
 
 
@@ -484,31 +482,3 @@ def exposure_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
     sinks.write_parquet(model.account_collateral, collateral_path)
     collateral = spark.read.parquet(collateral_path)
     return I.refresh_exposure(spark, model.raw["recovery_forecasts"], rates, collateral, run_dir, model.params)
-
-
-# -- synthetic inputs ------------------------------------------------------------
-def _write_generated(spark: SparkSession, customer_count: int, seed: int = G.DEFAULT_SEED) -> str:
-    """Generate the five credit tables for ``customer_count`` customers into a new run folder."""
-    ship_package(spark)
-    run_dir = new_run_dir(spark, "generated")
-    for name, df in G.generate_tables(spark, customer_count, seed, ExposureParams().reporting_day).items():
-        sinks.write_parquet_like_inputs(df, table_path(run_dir, name))
-    return run_dir
-
-
-def _borrower_count(spark: SparkSession, base: str) -> int:
-    return read_table(spark, base, "borrowers").agg(F.count_distinct("customer_id")).first()[0]
-
-
-def synthetic_inputs_generate(spark: SparkSession, base: str) -> DataFrame:
-    """Keyed synthetic tables for as many customers as the given borrower table holds; their file manifest."""
-    run_dir = _write_generated(spark, max(_borrower_count(spark, base), CO.COHORT_CUSTOMERS))
-    return _file_manifest(spark, run_dir)
-
-
-def cohort_check(spark: SparkSession, base: str) -> DataFrame:
-    """A full exposure run over generated tables, its fixed cohort compared with the hand-calculated values."""
-    generated = _write_generated(spark, max(_borrower_count(spark, base), CO.COHORT_CUSTOMERS))
-    run_dir = new_run_dir(spark, "cohort")
-    table, _ = R.run_exposure(spark, generated, run_dir=run_dir)
-    return CO.cohort_comparison(spark.read.parquet(f"{run_dir}/cp/account_lgd"), table)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from riskfold.functions.decimals import MONEY, MONEY_SUM
 from riskfold.operators import exposure as X
 from riskfold.operators.landing import any_null, domain_rules
-from riskfold.operators.skew import find_hot_keys, salted_join
 from riskfold.params import ExposureParams
 from riskfold.sources.tables import CREDIT_TABLES
 
@@ -71,8 +70,7 @@ def foreign_keys(raw: dict[str, DataFrame], params: ExposureParams = ExposurePar
     for relation, child, child_col, parent, parent_col in RELATIONS:
         parents = raw[parent].select(F.col(parent_col).alias(child_col)).distinct()
         children = raw[child].select(child_col)
-        hot = find_hot_keys(children, [child_col], params.hot_key_rows, params.max_hot_keys)
-        orphans = salted_join(children, parents, [child_col], "left_anti", hot)
+        orphans = children.join(parents, [child_col], "left_anti")
         frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(F.lit(relation).alias("relation"), "orphan_rows"))
     linked = raw["collateral_links"].select("collateral_id").distinct()
     unlinked = raw["collateral_assets"].join(linked, "collateral_id", "left_anti")
@@ -399,8 +397,7 @@ def top_account_check(exposure: DataFrame, ead: DataFrame, params: ExposureParam
     top_ead = ead.select(F.col("account_id").alias("top_id"), "customer_id", F.col("ead").alias("top_ead"))
     top = top.join(top_ead, ["customer_id", "top_id"], "left")
     accounts = ead.select("customer_id", "account_id", "ead")
-    hot = find_hot_keys(accounts.select("customer_id"), ["customer_id"], params.hot_key_rows, params.max_hot_keys)
-    pairs = salted_join(accounts, top, ["customer_id"], "inner", hot)
+    pairs = accounts.join(top, ["customer_id"], "inner")
     beaten = (F.col("ead") > F.col("top_ead")) | ((F.col("ead") == F.col("top_ead")) & (F.col("account_id") < F.col("top_id")))
     per_customer = pairs.groupBy("customer_id").agg(count_if(beaten).alias("beaters"))
     judged = top.join(per_customer, "customer_id", "left")
@@ -508,20 +505,16 @@ def result_check_suite(model, params: ExposureParams = ExposureParams()) -> Data
         alloc, "collateral",
         [("fraction_failures", "fraction_failures", 0), ("conservation_failures", "conservation_failures", 0)],
     )
-    frames.append(
-        alloc.select(
-            F.lit("collateral.links_per_asset_bounded").alias("check_name"),
-            F.when(F.col("max_links_per_asset") <= 3, 1).otherwise(0).cast("bigint").alias("actual"),
-            F.lit(1).cast("bigint").alias("expected"),
-            (F.col("max_links_per_asset") <= 3).alias("passed"),
-        )
-    )
     cons = collateral_conservation_check(model.allocations, coll)
     frames.append(_flag_row(cons, "collateral.total_conserved"))
     by_account = model.collateral_by_account.groupBy("account_id").count()
     frames.append(
         _flag_row(by_account.agg((count_if(F.col("count") > 1) == 0).alias("passed")), "collateral.one_row_per_account")
     )
+    accounts = model.accounts.agg(F.count(F.lit(1)).alias("accounts"))
+    for name, rows in (("collateral", model.collateral_by_account), ("recoveries", model.recoveries_by_account)):
+        bounded = rows.agg(F.count(F.lit(1)).alias("rows")).crossJoin(accounts).select((F.col("rows") <= F.col("accounts")).alias("passed"))
+        frames.append(_flag_row(bounded, f"{name}.no_more_rows_than_accounts"))
     dedup = version_dedup_check(model.recoveries_latest, model.recoveries)
     frames += _rows_from(
         dedup, "recoveries",

@@ -32,11 +32,10 @@ from riskfold.functions.decimals import (
     RATIO,
     cents_to_money,
     discount,
-    multiply_money,
+    share_of_money,
     ratio_half_up,
     ratio_of_integers,
 )
-from riskfold.operators.skew import find_hot_keys, salted_join
 from riskfold.params import ExposureParams
 
 # Credit conversion factor per product type.
@@ -78,8 +77,7 @@ def ccf_for(product: str = "product_type"):
 def account_ead(accounts: DataFrame, borrowers: DataFrame, params: ExposureParams = ExposureParams()) -> DataFrame:
     """Exposure at default per valid account (wide: all exposure columns)."""
     attrs = borrowers.select("customer_id", "segment", "country", "rating", "pd_bps")
-    hot = find_hot_keys(accounts.select("customer_id"), ["customer_id"], params.hot_key_rows, params.max_hot_keys)
-    joined = salted_join(accounts, attrs, ["customer_id"], "inner", hot)
+    joined = accounts.join(attrs, ["customer_id"], "inner")
     return exposure_columns(joined)
 
 
@@ -114,7 +112,7 @@ def collateral_allocations(links: DataFrame, assets: DataFrame, rate_bps: int) -
             ratio_of_integers(F.col("allocation_weight"), F.col("weight_sum"), 12, FRACTION),
         )
         .withColumn("asset_pv", discount(net_micro, F.lit(rate_bps), F.col("months_to_realization")))
-        .withColumn("allocated_pv", multiply_money(F.col("asset_pv"), F.col("allocation_fraction")))
+        .withColumn("allocated_pv", share_of_money(F.col("asset_pv"), F.col("allocation_fraction")))
     )
     return out.select(
         "account_id", "collateral_id", "allocation_weight", "weight_sum", "allocation_fraction", "asset_pv",
@@ -195,8 +193,7 @@ def recovery_event_pv_of(events: DataFrame) -> DataFrame:
 def recovery_event_pv(latest: DataFrame, accounts: DataFrame, params: ExposureParams = ExposureParams()) -> DataFrame:
     """Event values for current rows chosen elsewhere, joining the account rate."""
     rates = accounts.select("account_id", "discount_bps")
-    hot = find_hot_keys(latest.select("account_id"), ["account_id"], params.hot_key_rows, params.max_hot_keys)
-    joined = salted_join(latest, rates, ["account_id"], "inner", hot)
+    joined = latest.join(rates, ["account_id"], "inner")
     return recovery_event_pv_of(joined)
 
 

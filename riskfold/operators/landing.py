@@ -23,7 +23,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.operators.skew import find_hot_keys, salted_join
 from riskfold.params import ExposureParams
 from riskfold.sources.tables import (
     BORROWERS,
@@ -127,16 +126,6 @@ class Landing:
         self.raw = raw
         self.params = params
         self._cache: dict[str, DataFrame] = {}
-        self._hot: dict[str, DataFrame | None] = {}
-
-    def hot(self, table: str, column: str) -> DataFrame | None:
-        """Hot values of ``column`` in a raw table with their salt counts, found once (a one-column scan)."""
-        key = f"hot:{table}.{column}"
-        if key not in self._hot:
-            self._hot[key] = find_hot_keys(
-                self.raw[table].select(column), [column], self.params.hot_key_rows, self.params.max_hot_keys
-            )
-        return self._hot[key]
 
     def _memo(self, name, build):
         if name not in self._cache:
@@ -168,7 +157,7 @@ class Landing:
         spec = CREDIT_ACCOUNTS
         d = distinct_rows(self.raw[spec.name], spec)
         parents = self.valid("borrowers").select("customer_id", F.lit(True).alias("_parent_ok"))
-        d = salted_join(d, parents, ["customer_id"], "left", hot=self.hot("credit_accounts", "customer_id"))
+        d = d.join(parents, ["customer_id"], "left")
         variants = F.count(F.lit(1)).over(Window.partitionBy("account_id"))
         nulls, bad_domain = _null_or_domain(spec, self.params.reporting_day)
         reason = _first_reason(
@@ -222,7 +211,7 @@ class Landing:
         spec = RECOVERY_FORECASTS
         d = distinct_rows(self.raw[spec.name], spec)
         accounts = self.valid("credit_accounts").select("account_id", F.lit(True).alias("_parent_ok"))
-        d = salted_join(d, accounts, ["account_id"], "left", hot=self.hot("recovery_forecasts", "account_id"))
+        d = d.join(accounts, ["account_id"], "left")
         nulls, bad_domain = _null_or_domain(spec, self.params.reporting_day)
         early = _first_reason((nulls, "null"), (bad_domain, "domain"), (F.col("_parent_ok").isNull(), "orphan"))
         d = d.withColumn("_early", early)
@@ -261,12 +250,12 @@ class Landing:
         return self.raw[table].withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
     def accounts_with_borrower(self) -> DataFrame:
-        """Valid accounts joined with their valid borrower's attributes (one salted join)."""
+        """Valid accounts joined with their valid borrower's attributes (one join)."""
 
         def build():
             accounts = self._single_row_per_key(CREDIT_ACCOUNTS)
             borrowers = self.valid("borrowers").select("customer_id", "segment", "country", "rating", "pd_bps")
-            return salted_join(accounts, borrowers, ["customer_id"], "inner", hot=self.hot("credit_accounts", "customer_id"))
+            return accounts.join(borrowers, ["customer_id"], "inner")
 
         return self._memo("accounts_with_borrower", build)
 
@@ -289,7 +278,7 @@ class Landing:
         """Row-checked recovery rows reduced to the best row per (event, account), with the account's rate.
 
         Repeats and superseded versions collapse in a partial aggregation
-        before the (salted) join with the valid accounts.
+        before the join with the valid accounts.
         """
 
         def build():
@@ -298,7 +287,7 @@ class Landing:
             rows = self._row_checked(RECOVERY_FORECASTS)
             per_pair = rows.groupBy("recovery_event_id", "account_id").agg(F.max(ranked_recovery()).alias("best"))
             rates = self.valid("credit_accounts").select("account_id", "discount_bps")
-            return salted_join(per_pair, rates, ["account_id"], "inner", hot=self.hot("recovery_forecasts", "account_id"))
+            return per_pair.join(rates, ["account_id"], "inner")
 
         return self._memo("recovery_candidates", build)
 
@@ -306,7 +295,7 @@ class Landing:
         spec = RECOVERY_FORECASTS
         rows = self._row_checked(spec).distinct()
         accounts = self.valid("credit_accounts").select("account_id")
-        kept = salted_join(rows, accounts, ["account_id"], "left_semi", hot=self.hot("recovery_forecasts", "account_id"))
+        kept = rows.join(accounts, ["account_id"], "left_semi")
         event = Window.partitionBy("recovery_event_id")
         one_account = F.min("account_id").over(event) == F.max("account_id").over(event)
         return kept.withColumn("_one_account", one_account).filter(F.col("_one_account")).select(*spec.columns)

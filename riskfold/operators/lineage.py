@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,22 +111,15 @@ def lineage_expected_diff(spark: SparkSession, sources: DataFrame, target: DataF
 def lineage_upstream(edges: DataFrame, start: str, max_depth: int = 5) -> DataFrame:
     """Tables upstream of ``start`` within ``max_depth`` edges, each at its fewest-edge depth.
 
-    A recursive query over the distinct (source, target) pairs, capped at
-    ``max_depth`` levels so that cycles end; ``edges`` should be a written
-    table so that every level reads it directly.
-    """
-    spark = edges.sparkSession
-    view = "lineage_edges_" + uuid.uuid4().hex
-    edges.select("source_table", "target_table").distinct().createOrReplaceTempView(view)
-    query = f"""
-        WITH RECURSIVE upstream(table_name, depth) AS (
-            SELECT source_table, 1 FROM {view} WHERE target_table = :start
-            UNION ALL
-            SELECT e.source_table, u.depth + 1
-            FROM upstream u JOIN {view} e ON e.target_table = u.table_name
-            WHERE u.depth < :max_depth
-        )
-        SELECT table_name, CAST(min(depth) AS INT) AS depth
-        FROM upstream WHERE table_name <> :start GROUP BY table_name
+    Every level holds each table once, however many paths lead to it, and
+    cycles end at ``max_depth``. ``edges`` should be a written table so that
+    every level reads it directly.
     """
-    return spark.sql(query, args={"start": start, "max_depth": max_depth})
+    pairs = edges.select("source_table", "target_table").distinct()
+    level = pairs.where(F.col("target_table") == start).select(F.col("source_table").alias("table_name"))
+    found = level.withColumn("depth", F.lit(1))
+    for depth in range(2, max_depth + 1):
+        nearer = level.withColumnRenamed("table_name", "target_table")
+        level = pairs.join(nearer, "target_table").select(F.col("source_table").alias("table_name")).distinct()
+        found = found.union(level.withColumn("depth", F.lit(depth)))
+    return found.where(F.col("table_name") != start).groupBy("table_name").agg(F.min("depth").alias("depth"))

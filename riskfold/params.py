@@ -24,10 +24,6 @@ DEFAULT_EXPECTED_SOURCES = (
     "RISK_DB.LANDING.WORKOUT_CASHFLOWS",
 )
 
-# Bounds on the customer count of generated inputs.
-MIN_CUSTOMERS = 10
-MAX_CUSTOMERS = 1_000_000
-
 
 @dataclass(frozen=True)
 class ExposureParams:
@@ -36,12 +32,6 @@ class ExposureParams:
     reporting_day: int = DEFAULT_REPORTING_DAY
     collateral_rate_bps: int = DEFAULT_COLLATERAL_RATE_BPS
     expected_accounts_per_customer: int = 3
-    # A join key holding at least this many rows on the large side is
-    # joined through a broadcast of its few matching rows instead of
-    # one shuffle partition.
-    hot_key_rows: int = 100_000
-    # Upper bound on how many hot keys may be broadcast.
-    max_hot_keys: int = 10_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.collateral_rate_bps <= 100_000:

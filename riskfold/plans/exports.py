@@ -41,7 +41,7 @@ def _write_csv(filesystem, path: str, frame: pd.DataFrame) -> None:
         out.write(buf.getvalue().encode("utf-8"))
 
 
-def _csv_writer(root: str, node_columns: list[str], edge_columns: list[str]):
+def _csv_writer(root: str, node_columns: list[str], edge_columns: list[str], whole: set[str]):
     def write(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty:
             return pd.DataFrame({"query_id": [], "node_rows": [], "edge_rows": [], "step_count": []})
@@ -51,8 +51,8 @@ def _csv_writer(root: str, node_columns: list[str], edge_columns: list[str]):
         filesystem.create_dir(folder, recursive=True)
         nodes = nodes.sort_values(["step_id", "operator_id"], kind="mergesort")[node_columns]
         edges = edges.sort_values(["step_id", "source_operator_id", "parent_index"], kind="mergesort")[edge_columns]
-        _write_csv(filesystem, f"{folder}/nodes.csv", nodes)
-        _write_csv(filesystem, f"{folder}/relationships.csv", edges)
+        for name, rows in (("nodes", nodes), ("relationships", edges)):  # a null must not turn whole numbers into fractions
+            _write_csv(filesystem, f"{folder}/{name}.csv", rows.astype({c: "Int64" for c in rows.columns if c in whole}))
         return pd.DataFrame(
             {
                 "query_id": [qid],
@@ -78,7 +78,8 @@ def export_profiles(profiles: P.Profiles, out_dir: str) -> DataFrame:
     )
     raw.write.mode("overwrite").partitionBy("profile").option("ignoreNullFields", "false").json(f"{out_dir}/raw")
     ship_package(nodes.sparkSession)
-    writer = _csv_writer(f"{out_dir}/csv", nodes.columns, edges.columns)
+    whole = {name for frame in (nodes, edges) for name, kind in frame.dtypes if kind in ("int", "bigint")}
+    writer = _csv_writer(f"{out_dir}/csv", nodes.columns, edges.columns, whole)
     summary = nodes.groupBy("query_id").cogroup(edges.groupBy("query_id")).applyInPandas(writer, SUMMARY_SCHEMA)
     path = f"{out_dir}/summary"
     sinks.write_parquet(summary, path)

@@ -9,8 +9,10 @@ version folder and published only after every result check passed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from riskfold.params import ExposureParams
 from riskfold.plans.model import ExposureModel
 from riskfold.session import checkpoint_root, new_run_dir
 from riskfold.sources import sinks
-from riskfold.sources.tables import CREDIT_TABLES, read_credit_tables
+from riskfold.sources.tables import CREDIT_TABLES, read_credit_tables, table_path
 
 CHECKPOINTS = ("account_ead", "account_collateral", "account_lgd")
 
@@ -166,11 +168,21 @@ def run_exposure(
     return sinks.read_published(spark, table_root), record
 
 
-def resume_dir(spark: SparkSession, base: str) -> str:
-    """A stable run folder for one input location, so a restarted run finds what a stopped one left."""
-    import hashlib
+def resume_dir(spark: SparkSession, base: str, params: ExposureParams) -> str:
+    """The run folder of these very input files and parameters, so that a restarted run finds what a stopped one left.
 
-    key = hashlib.sha256(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    A file that is replaced, added or removed leads to a new folder.
+    """
+    files = reduce(
+        DataFrame.union,
+        (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base, spec.name))
+            .select("path", "length", "modificationTime")
+            for spec in CREDIT_TABLES
+        ),
+    )
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    key = hashlib.sha256(repr((base.rstrip("/"), tuple(state), params)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/riskfold/resume/{key}"
 
 

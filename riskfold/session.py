@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 
 # Settings that every job relies on: UTC session time, ANSI arithmetic
 # (overflow raises instead of wrapping) and adaptive execution with skew
-# splitting of sort-merge joins.
+# splitting of sort-merge joins, also where that costs one more shuffle.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

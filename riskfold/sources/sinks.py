@@ -66,17 +66,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_parquet_like_inputs(df: DataFrame, path: str) -> None:
-    """Parquet as the input files are laid out: uncompressed, 8 MiB row groups, dictionary on."""
-    (
-        df.write.mode("overwrite")
-        .option("compression", "uncompressed")
-        .option("parquet.block.size", str(8 << 20))
-        .option("parquet.enable.dictionary", "true")
-        .parquet(path)
-    )
-
-
 def create_table_as_select(spark: SparkSession, view: str, location: str) -> str:
     """``CREATE TABLE … USING parquet LOCATION … AS SELECT * FROM view`` in one statement."""
     name = "riskfold_" + uuid.uuid4().hex
@@ -120,22 +109,3 @@ def append_registry(spark: SparkSession, path: str, query_id: str, run_id: str)
         F.lit(query_id).alias("query_id"), F.lit(run_id).alias("run_id"), F.current_timestamp().alias("started_at")
     )
     row.write.mode("append").parquet(path)
-
-
-def write_csv_one_file(df: DataFrame, path: str) -> None:
-    """CSV with a header, one file, quoted, nulls as empty fields (a header is written even with no rows)."""
-    (
-        df.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("quoteAll", "false")
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
-
-
-def write_json_keep_nulls(df: DataFrame, path: str) -> None:
-    """JSON lines keeping every field, nulls included."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
@@ -13,7 +12,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from riskfold.session import SESSION_SETTINGS
-from riskfold.sources.tables import ALL_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -41,17 +39,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
-
-
-def frame(spark, table: str, rows):
-    return spark.createDataFrame(rows, ALL_TABLES[table].schema)
-
-
-def credit_tables(spark, **rows):
-    """The five raw credit tables from row lists (missing tables are empty)."""
-    names = ("borrowers", "credit_accounts", "collateral_assets", "collateral_links", "recovery_forecasts")
-    return {n: frame(spark, n, rows.get(n, [])) for n in names}
-
-
-DAY = 20787
-T0 = dt.datetime(2026, 11, 20, 8, 0, 0)

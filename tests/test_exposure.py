@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import DAY, T0, credit_tables
+from credit_rows import DAY, T0, credit_tables
 
 from riskfold.params import ExposureParams
 from riskfold.plans.model import ExposureModel

@@ -1,13 +1,10 @@
-"""Strict landing with quarantine, and salted joins that equal the plain join."""
+"""Strict landing with quarantine."""
 
 from __future__ import annotations
 
-from conftest import DAY, credit_tables
-
-from pyspark.sql import functions as F
+from credit_rows import DAY, credit_tables
 
 from riskfold.operators.landing import Landing, quarantine_summary
-from riskfold.operators.skew import find_hot_keys, salted_join
 from riskfold.params import ExposureParams
 
 
@@ -49,19 +46,3 @@ def test_short_path_equals_row_classification(spark, data_dir):
         a = landing.valid(spec.name).select(*spec.columns)
         b = landing.valid_from_classified(spec.name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, spec.name
-
-
-def test_salted_join_equals_plain_join(spark):
-    # one key holds most of the rows of the large side
-    big = spark.range(5000).select(
-        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50).cast("long").alias("k"),
-        F.col("id").alias("v"),
-    )
-    lookup = spark.range(60).select(F.col("id").alias("k"), (F.col("id") * 100).alias("w"))
-    hot = find_hot_keys(big.select("k"), ["k"], min_rows=500)
-    assert hot is not None and 1 in [r["k"] for r in hot.collect()]
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        a = salted_join(big, lookup.filter(F.col("k") != 7), ["k"], how, hot)
-        b = big.join(lookup.filter(F.col("k") != 7), ["k"], how)
-        assert a.exceptAll(b.select(*a.columns)).count() == 0
-        assert b.select(*a.columns).exceptAll(a).count() == 0
