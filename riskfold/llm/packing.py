@@ -110,6 +110,7 @@ def token_pieces(documents: DataFrame, definition: str, end_id: int = 0, capacit
                     places[length] += 1
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "place"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        tokenizer.forget()
 
     prepare_workers(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInPandas(cut, PIECES)

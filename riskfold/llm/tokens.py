@@ -31,19 +31,25 @@ class WordIds(dict):
         self.model = tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():
+            self[word] = found = self._look_up(word)
+            return found
         parts = LETTERS.fullmatch(word)
         if parts and self._is_one_piece(parts[1]) and SPECIAL not in word:
             if parts[2]:
                 found = self[parts[1]] + self[parts[2]]
             else:
-                tokens = self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))
-                found = np.array([token.id for token in tokens], "<u4").tobytes()
+                found = self._look_up(word)
         else:
             ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
             found = np.array(ids, "<u4").tobytes()
         self[word] = found
         return found
 
+    def _look_up(self, letters: bytes) -> bytes:
+        tokens = self.model.tokenize(letters.decode("latin-1").translate(BYTE_CHARACTERS))
+        return np.array([token.id for token in tokens], "<u4").tobytes()
+
     @staticmethod
     def _is_one_piece(letters: bytes) -> bool:
         """Whether the tokenizer neither changes nor splits these letters before it looks them up."""
@@ -71,6 +77,10 @@ class WordTokenizer:
         plain = text if SPECIAL in text else text.translate(LOWER)
         return b"".join(map(self.ids.__getitem__, plain.split()))
 
+    def forget(self) -> None:
+        """Free the memory of all words, for jobs that need it for other work next."""
+        self.ids.clear()
+
 
 _tokenizers: dict[int, WordTokenizer] = {}
 
