@@ -11,9 +11,8 @@ Shapes chosen for scale:
   aggregations (``max`` over a struct ordered by the ranking), so a hot
   event, account or customer is combined map-side instead of being sorted
   in one task.
-* The two joins whose large side has a hot key (accounts of the corporate
-  group, recoveries of the workout account) split hot keys off through a
-  bounded broadcast; see ``riskfold.operators.skew``.
+* Joins whose large side has a hot key (accounts of the corporate group,
+  recoveries of the workout account) are split by adaptive execution.
 """
 
 from __future__ import annotations
