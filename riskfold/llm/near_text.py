@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
+from riskfold.llm.marks import may_be_among
 from riskfold.llm.tables import prepare_workers, text_bytes, written
 from riskfold.llm.words import words
 
@@ -139,7 +140,8 @@ def near_duplicates(
         return pd.Series([shingles(text, size)[0].view(np.int64) for text in values])
 
     compared = buckets.select("doc_id").distinct()
-    sets = written(texts.join(compared, "doc_id").select("doc_id", shingle_set("text").alias("shingles")), "shingles")
+    likely = texts.where(may_be_among(compared.select(F.xxhash64("doc_id")))(F.xxhash64("doc_id")))
+    sets = written(likely.join(compared, "doc_id").select("doc_id", shingle_set("text").alias("shingles")), "shingles")
     tried = buckets.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = written(_similar(tried, sets, similarity), "text_links")
     groups = connected_components(links)

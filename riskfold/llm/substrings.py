@@ -19,14 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.llm.marks import SLOTS, is_set, may_be_among, slot_map, slots_of
 from riskfold.llm.suffix_array import suffix_array
 from riskfold.llm.tables import prepare_workers, text_bytes, written
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 BLOCK_BYTES = 32
-#: The bit map of repeated anchors has 2**27 bits, in parts that are filled in parallel.
-PARTS, PART_SLOTS = 256, 1 << 19
 #: Texts are scanned in pieces of this length, so that a place fits into the low bits of a hash.
 PIECE_BYTES = 1 << 22
 PLACE_BITS = np.uint64(22 + 1)
@@ -73,41 +72,12 @@ def anchored_ranges(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.n
         yield hashes[places[first]], places[first] + piece, first + piece, np.diff(np.append(first, len(places)))
 
 
-def _slots(hashes: np.ndarray) -> pd.DataFrame:
-    """The slots that hashes fall into, for each part of the map."""
-    slot = np.sort(hashes.astype(np.uint64) >> np.uint64(64 - 27)).astype(np.uint32)
-    edges = np.searchsorted(slot, np.arange(PARTS + 1) * PART_SLOTS)
-    parts = [(slot[a:b] & np.uint32(PART_SLOTS - 1)).tobytes() for a, b in zip(edges, edges[1:])]
-    return pd.DataFrame({"part": range(PARTS), "slots": parts})
-
-
-def slot_map(slots: DataFrame, times: int) -> np.ndarray:
-    """One bit per slot, set if it was hit at least ``times`` times (once or twice)."""
-
-    def mark(group: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(PART_SLOTS, np.uint8)
-        for packed in group["slots"]:
-            found, hits = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
-            counts[found] = np.minimum(counts[found] + hits, 2)
-        return pd.DataFrame({"part": group["part"][:1], "bits": [np.packbits(counts >= times).tobytes()]})
-
-    bits = np.zeros((PARTS, PART_SLOTS // 8), np.uint8)
-    for part, found in slots.groupBy("part").applyInPandas(mark, "part int, bits binary").collect():
-        bits[part] = np.frombuffer(found, np.uint8)
-    return bits.ravel()
-
-
-def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes.astype(np.uint64) >> np.uint64(64 - 27)).astype(np.int64)
-    return (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 > 0
-
-
 def _anchor_slots(length: int):
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [hashes for text in batch["text"] for hashes, *_ in anchored_ranges(text, length)]
             if found:
-                yield _slots(np.concatenate(found))
+                yield slots_of(np.concatenate(found))
 
     return slots
 
@@ -119,7 +89,7 @@ def _surroundings(marked, length: int):
             rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
                 for hashes, places, starts, numbers in anchored_ranges(text, length):
-                    kept = _is_set(bits, hashes)
+                    kept = is_set(bits, hashes)
                     parts = (part[kept].tolist() for part in (hashes.view(np.int64), places, starts, numbers))
                     for anchor, place, start, number in zip(*parts):
                         rows.append((anchor, place - start, text[start : start + number + length - 1], key, start))
@@ -220,7 +190,7 @@ def _with_spans(documents: DataFrame, length: int) -> DataFrame:
     spark = documents.sparkSession
     prepare_workers(spark)
     texts = documents.select(text_bytes().alias("text")).where(F.length("text") >= length)
-    anchors = slot_map(texts.mapInPandas(_anchor_slots(length), "part int, slots binary"), 2)
+    anchors = slot_map(texts.mapInPandas(_anchor_slots(length), SLOTS), 2)
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
     surroundings = _surroundings(spark.sparkContext.broadcast(anchors), length)
     found = keyed.mapInPandas(surroundings, "anchor long, place int, bytes binary, text_key long, start long")
@@ -228,16 +198,7 @@ def _with_spans(documents: DataFrame, length: int) -> DataFrame:
     spans = written(together.mapInPandas(_shared_spans(length), "text_key long, first long, end long"), "repeats")
     by_text = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
 
-    def key_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_slots(batch["text_key"].to_numpy()) for batch in batches)
-
-    keys = slot_map(spans.select("text_key").distinct().mapInPandas(key_slots, "part int, slots binary"), 1)
-    marked = spark.sparkContext.broadcast(keys)
-
-    @F.pandas_udf("boolean")
-    def may_repeat(values: pd.Series) -> pd.Series:
-        return pd.Series(_is_set(marked.value, values.to_numpy()))
-
+    may_repeat = may_be_among(spans.select("text_key").distinct())
     key, plain = F.xxhash64(text_bytes()), documents.drop("repeats")
     joined = plain.where(may_repeat(key)).join(
         by_text.withColumnRenamed("text_key", "repeats_key"), key == F.col("repeats_key"), "left"
