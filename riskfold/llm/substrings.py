@@ -2,10 +2,12 @@
 
 Each string of the given length is assigned to an anchor, the 32 bytes inside it
 with the smallest hash. Equal strings have equal anchors in the same place, so
-it is enough to compare the surroundings of equal anchors. A first scan marks
-anchors that occur more than once, in a bit map of fixed size. A second one sends
-their surroundings to where equal anchors meet; there a suffix array over blocks
-finds what they share, and the bytes at its edges are then compared exactly.
+it is enough to compare the surroundings of equal anchors. An equal string also
+reaches half of its other bytes or more to one side of the anchor. A first scan
+marks which anchors with that half beside them occur more than once, in a bit
+map of fixed size. A second one sends their surroundings to where equal anchors
+meet; there a suffix array over blocks finds what they share, and the bytes at
+its edges are then compared exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -54,8 +57,28 @@ def _hashes(text: np.ndarray, length: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def anchored_ranges(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor hash, anchor place, first start and number of starts of the strings that share an anchor."""
+class Ranges(NamedTuple):
+    """Runs of strings that share an anchor, in text order."""
+
+    anchors: np.ndarray  # hashes
+    places: np.ndarray  # where the anchors stand
+    starts: np.ndarray  # first string of each run
+    ends: np.ndarray  # one past the start of its last string
+    before: np.ndarray  # hashes of the anchors with the bytes before them
+    after: np.ndarray  # hashes of the anchors with the bytes after them
+    reaches_before: np.ndarray  # whether any string holds all of these bytes
+    reaches_after: np.ndarray
+
+
+def _half(length: int) -> int:
+    """Bytes beside its anchor that every string has on one side at least."""
+    return (length - ANCHOR_BYTES + 1) // 2
+
+
+def anchored_ranges(text: bytes, length: int) -> Iterator[Ranges]:
+    """The strings of ``length`` bytes of a text by their anchors, a piece of the text at a time."""
+    half = _half(length)
+    steps = [*range(0, half, ANCHOR_BYTES), half]
     for piece in range(0, max(len(text) - length + 1, 0), PIECE_BYTES):
         part = np.frombuffer(text[piece : piece + PIECE_BYTES + length - 1], np.uint8)
         hashes = _hashes(part, ANCHOR_BYTES)
@@ -68,31 +91,48 @@ def anchored_ranges(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.n
         if width > size:
             least = np.minimum(least[: len(least) - (width - size)], least[width - size :])
         places = (least & low).astype(np.int64)
-        first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-        yield hashes[places[first]], places[first] + piece, first + piece, np.diff(np.append(first, len(places)))
+        starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        ends, places = np.append(starts[1:], len(places)), places[starts]
+
+        def joined(firsts: np.ndarray, salt: int) -> np.ndarray:
+            total = np.full(len(firsts), salt, np.uint64)
+            for step in steps:
+                total = (total ^ hashes[np.clip(firsts + step, 0, len(hashes) - 1)]) * MULTIPLIER
+                total ^= total >> np.uint64(32)
+            return total
+
+        yield Ranges(
+            hashes[places], places + piece, starts + piece, ends + piece, joined(places - half, 1), joined(places, 2),
+            starts <= places - half, ends > places + half - (length - ANCHOR_BYTES),
+        )
 
 
 def _anchor_slots(length: int):
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [hashes for text in batch["text"] for hashes, *_ in anchored_ranges(text, length)]
-            if found:
-                yield slots_of(np.concatenate(found))
+            ranges = [r for text in batch["text"] for r in anchored_ranges(text, length)]
+            if ranges:
+                yield slots_of(np.concatenate([part for r in ranges for part in (r.before[r.reaches_before], r.after[r.reaches_after])]))
 
     return slots
 
 
 def _surroundings(marked, length: int):
+    half = _half(length)
+
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits, names = marked.value, ["anchor", "place", "bytes", "text_key", "start"]
         for batch in batches:
             rows = []
             for key, text in zip(batch["text_key"], batch["text"]):
-                for hashes, places, starts, numbers in anchored_ranges(text, length):
-                    kept = is_set(bits, hashes)
-                    parts = (part[kept].tolist() for part in (hashes.view(np.int64), places, starts, numbers))
-                    for anchor, place, start, number in zip(*parts):
-                        rows.append((anchor, place - start, text[start : start + number + length - 1], key, start))
+                for r in anchored_ranges(text, length):
+                    before, after = r.reaches_before & is_set(bits, r.before), r.reaches_after & is_set(bits, r.after)
+                    starts = np.where(before, r.starts, np.maximum(r.starts, r.places + half - (length - ANCHOR_BYTES)))
+                    ends = np.where(after, r.ends, np.minimum(r.ends, r.places - half + 1))
+                    kept = (before | after) & (starts < ends)
+                    parts = (part[kept].tolist() for part in (r.anchors.view(np.int64), r.places, starts, ends))
+                    for anchor, place, start, end in zip(*parts):
+                        rows.append((anchor, place - start, text[start : end + length - 1], key, start))
                         if len(rows) == SENT_ROWS:
                             yield pd.DataFrame(rows, columns=names)
                             rows = []
