@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
@@ -31,6 +31,9 @@ BAND_REGISTERS = 5
 BATCH_TEXTS = 500
 #: Texts of one family of copies that are compared at a time with as many others.
 BLOCK_TEXTS = 500
+#: Column that numbers the rows of a written table, as ids may be missing or stand in several rows.
+ROW = "near_text_row"
+SKETCHED = "row_id long, unnamed boolean, doc_id long, same binary, bands array<long>"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,25 +86,36 @@ def _sketch_texts(bands: int, band_registers: int, size: int, by_count: bool):
             for start in range(0, len(batch), BATCH_TEXTS):
                 part = batch[start : start + BATCH_TEXTS]
                 found = [shingles(text, size) for text in part["text"]]
-                part, found = part[[len(s) > 0 for s, _ in found]], [f for f in found if len(f[0])]
                 sets = [s for s, _ in found]
                 weights = [counts if by_count else np.ones(len(counts)) for _, counts in found]
                 rows = sketches(sets, weights, bands * band_registers).reshape(len(sets), bands, band_registers)
                 hashed = _mixed((rows * scale).sum(2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
-                parts = zip(sets, weights)
-                same = [hashlib.blake2b(s.tobytes() + w.astype("<f8").tobytes(), digest_size=16).digest() for s, w in parts]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "same": same, "bands": list(hashed.view(np.int64))})
+                same = [
+                    hashlib.blake2b(s.tobytes() + w.astype("<f8").tobytes(), digest_size=16).digest() if len(s) else None
+                    for s, w in zip(sets, weights)
+                ]
+                found_bands = [row if len(s) else row[:0] for s, row in zip(sets, hashed.view(np.int64))]
+                yield part[["row_id", "unnamed", "doc_id"]].assign(same=same, bands=found_bands)
 
     return sketch
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with a number for each row, written so that every later scan sees the same numbers."""
+    return written(documents.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long")
+    return rows.select(
+        F.col(ROW).alias("row_id"), doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"),
+        text_bytes().alias("text"),
+    )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets have at least this Jaccard similarity."""
-    left, right = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
+    left, right = (sets.select(F.col("row_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - common
     return pairs.join(left, "a").join(right, "b").where(common >= similarity * either).select("a", "b")
@@ -114,48 +128,73 @@ def near_duplicates(
     bands: int = BANDS,
     band_registers: int = BAND_REGISTERS,
 ) -> DataFrame:
-    """``doc_id``, ``class_id``, ``group_id`` and ``kept`` of each document.
+    """``doc_id``, ``class_id``, ``group_id`` and ``kept`` of each row.
 
     Documents with the same shingles form a class, named by its smallest id.
     Classes are linked if their Jaccard similarity is at least ``similarity``, and
     ``group_id`` is the smallest id reachable by links. Within a band only links to
     one member are tried at first; families that this leaves in different groups
     are then compared in blocks, so that no link between groups is missed.
-    A text without words is like no other. Rows with a null id are left out.
+    A text without words is like no other. One row of each group is ``kept``: one
+    with the smallest id, also if that id stands in several rows. Rows with a null
+    id take part, but name a class or group only with null, if no other row is in it.
     """
-    spark = documents.sparkSession
-    prepare_workers(spark)
-    texts = _texts(documents)
-    sketch = _sketch_texts(bands, band_registers, size, by_count=False)
-    sketched = written(texts.mapInPandas(sketch, "doc_id long, same binary, bands array<long>"), "sketches")
-    classes = sketched.groupBy("same").agg(F.min("doc_id").alias("class_id"))
-    members = written(sketched.join(classes, "same").select("doc_id", "class_id", "bands"), "classes")
+    rows = _numbered(documents.select("doc_id", "text"))
+    return _grouped(rows, similarity, size, bands, band_registers).drop("row_id")
+
+
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``near_duplicates`` keeps, with all their columns."""
+    rows = _numbered(documents)
+    kept = _grouped(rows).where("kept").select(F.col("row_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*documents.columns)
+
 
-    bucketed = members.where("doc_id = class_id").select("doc_id", F.explode("bands").alias("band")).distinct()
-    centres = bucketed.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("texts")).where("texts > 1")
+def _grouped(
+    rows: DataFrame,
+    similarity: float = SIMILARITY,
+    size: int = SHINGLE_WORDS,
+    bands: int = BANDS,
+    band_registers: int = BAND_REGISTERS,
+) -> DataFrame:
+    """The result of ``near_duplicates`` for numbered rows, with their ``row_id``."""
+    prepare_workers(rows.sparkSession)
+    texts = _texts(rows)
+    sketch = _sketch_texts(bands, band_registers, size, by_count=False)
+    own = F.struct("unnamed", "doc_id", "row_id")  # in the order in which rows are kept
+    sketched = written(texts.mapInPandas(sketch, SKETCHED), "sketches").withColumn("own", own)
+    worded, wordless = sketched.where("same is not null"), sketched.where("same is null")
+    classes = worded.groupBy("same").agg(F.min("own").alias("class"))
+    joined = worded.join(classes, "same").select("own", "class", "bands")
+    members = written(joined.union(wordless.select("own", F.col("own").alias("class"), "bands")), "classes")
+    leaders = members.where("own.row_id = class.row_id")
+
+    bucketed = leaders.select("own.row_id", F.explode("bands").alias("band")).distinct()
+    centres = bucketed.groupBy("band").agg(F.min("row_id").alias("centre"), F.count("*").alias("texts")).where("texts > 1")
     buckets = written(bucketed.join(centres, "band"), "buckets")
 
     @F.pandas_udf("array<long>")
     def shingle_set(values: pd.Series) -> pd.Series:
         return pd.Series([shingles(text, size)[0].view(np.int64) for text in values])
 
-    compared = buckets.select("doc_id").distinct()
-    likely = texts.where(may_be_among(compared.select(F.xxhash64("doc_id")))(F.xxhash64("doc_id")))
-    sets = written(likely.join(compared, "doc_id").select("doc_id", shingle_set("text").alias("shingles")), "shingles")
-    tried = buckets.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    compared = buckets.select("row_id").distinct()
+    likely = texts.where(may_be_among(compared.select(F.xxhash64("row_id")))(F.xxhash64("row_id")))
+    sets = written(likely.join(compared, "row_id").select("row_id", shingle_set("text").alias("shingles")), "shingles")
+    tried = buckets.where("row_id <> centre").select(F.col("row_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = written(_similar(tried, sets, similarity), "text_links")
     groups = connected_components(links)
     groups = connected_components(links.union(_untried_links(tried, groups, sets, similarity)))
 
-    known = members.select("doc_id", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-    found = known.select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))
-    every = texts.select("doc_id").join(found, "doc_id", "left")
-    own: Column = F.col("doc_id")
-    return every.select(
-        "doc_id",
-        F.coalesce("class_id", own).alias("class_id"),
-        F.coalesce("group_id", own).alias("group_id"),
-        (F.coalesce("group_id", own) == own).alias("kept"),
+    node = F.col("class.row_id")
+    linked = leaders.select("class").join(groups, node == F.col("node"), "left")
+    linked = written(linked.select("class", F.coalesce("component", node).alias("component")), "linked")
+    firsts = linked.groupBy("component").agg(F.min("class").alias("group"))
+    known = linked.join(firsts, "component").select(node.alias("node"), "group")
+    ids = {"doc_id": "own", "class_id": "class", "group_id": "group"}
+    return members.join(known, node == F.col("node")).select(
+        "own.row_id",
+        *(F.when(~F.col(f"{of}.unnamed"), F.col(f"{of}.doc_id")).alias(name) for name, of in ids.items()),
+        (F.col("group.row_id") == F.col("own.row_id")).alias("kept"),
     )
 
 
@@ -167,20 +206,20 @@ def _untried_links(tried: DataFrame, groups: DataFrame, sets: DataFrame, similar
     do not grow with the square of a family of copies.
     """
     families = connected_components(tried)
-    group = F.coalesce("component", "doc_id").alias("group")
-    family = F.coalesce("family", "doc_id").alias("family")
+    group = F.coalesce("component", "row_id").alias("group")
+    family = F.coalesce("family", "row_id").alias("family")
     named = (
-        sets.select("doc_id")
-        .join(families.toDF("doc_id", "family"), "doc_id", "left")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", family, group)
+        sets.select("row_id")
+        .join(families.toDF("row_id", "family"), "row_id", "left")
+        .join(groups.withColumnRenamed("node", "row_id"), "row_id", "left")
+        .select("row_id", family, group)
     )
     sizes = named.groupBy("family").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
     mixed = named.join(sizes.where("texts > 2 and low <> high").select("family", "texts"), "family")
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("block")
-    dealt = mixed.select("doc_id", "family", "group", block).join(sets, "doc_id")
+    block = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("texts") / BLOCK_TEXTS)).alias("block")
+    dealt = mixed.select("row_id", "family", "group", block).join(sets, "row_id")
     blocks = written(
-        dealt.groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "group", "shingles")).alias("texts")), "blocks"
+        dealt.groupBy("family", "block").agg(F.collect_list(F.struct("row_id", "group", "shingles")).alias("texts")), "blocks"
     )
     right = blocks.select("family", F.col("block").alias("other"), F.col("texts").alias("others"))
     pairs = blocks.join(right, "family").where("block <= other").select("texts", "others")
@@ -193,7 +232,7 @@ def _compare_blocks(similarity: float):
             found = []
             for texts, others in batch[["texts", "others"]].itertuples(index=False):
                 sizes = np.array([len(t["shingles"]) for t in others])
-                ids, groups = (np.array([t[name] for t in others]) for name in ("doc_id", "group"))
+                ids, groups = (np.array([t[name] for t in others]) for name in ("row_id", "group"))
                 every = np.concatenate([np.asarray(t["shingles"], np.int64) for t in others])
                 order = np.argsort(every, kind="stable")
                 every, owner = every[order], np.repeat(np.arange(len(others)), sizes)[order]
@@ -204,7 +243,7 @@ def _compare_blocks(similarity: float):
                     common = np.bincount(owner[hits + np.arange(len(hits))], minlength=len(others))
                     near = (common >= similarity * (len(own) + sizes - common)) & (groups != text["group"])
                     _, one_each = np.unique(groups[near], return_index=True)
-                    found += [(text["doc_id"], other) for other in ids[near][one_each].tolist()]
+                    found += [(text["row_id"], other) for other in ids[near][one_each].tolist()]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from riskfold.llm.near_text import near_duplicates, shingles, sketches
+from riskfold.llm.near_text import near_duplicates, shingles, sketches, without_near_copies
 
 
 def test_sketches_agree_as_often_as_sets_overlap():
@@ -55,3 +55,15 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in rows) == sorted(texts)
     assert {r.doc_id for r in rows if r.kept} == set(group.values())
     assert near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue"))
+    rows = [(7, first), (7, first), (None, first), (8, second), (8, third), (None, third + " more"), (None, "only here"), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(documents).collect()
+    assert sorted((r.doc_id or 0, r.group_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 0, True), (0, 7, False), (0, 8, False), (7, 7, False), (7, 7, True), (8, 8, True), (8, 8, True),
+    ]
+    kept = [tuple(r) for r in without_near_copies(documents).collect()]
+    assert sorted(kept, key=str) == sorted([(7, first), (8, second), (8, third), (None, "only here"), (None, None)], key=str)
