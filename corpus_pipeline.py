@@ -14,8 +14,13 @@ from riskfold.llm.tables import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letters go."""
+    """Documents whose language can be told; those without any letters go.
+
+    If no row names its language, none can be learned, and every text with letters stays.
+    """
     model = language.fit_language(docs)
+    if not model.languages:
+        return docs.where(language.has_letters())
     return docs.where(language.language_of(model)["lang"] != language.UNDETERMINED)
 
 

@@ -94,6 +94,11 @@ def fit_language(
     return fit_kernel_regression(bits, list(taught["language"]), landmarks)
 
 
+def has_letters(text: str | Column = "text") -> Column:
+    """Whether a text has any letter; a null text has none."""
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(model: LanguageModel, text: str | Column = "text") -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1); a text without letters, or null, is ``und`` with score 0."""
 

@@ -1,0 +1,12 @@
+"""Stages of the corpus pipeline on odd corpora."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_texts_stay_if_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "123 ?!", None), (4, None, None), (None, "слова", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, documents, "")
+    assert {row.doc_id for row in kept.collect()} == {1, 2, None}
