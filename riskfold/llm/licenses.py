@@ -50,6 +50,39 @@ SENTENCES = {
     "gpl2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
     "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
     "option) any later version.",
+    **{
+        f"{name}-later-{subject}": f"This {subject} is free software: you can redistribute it and/or modify it under the terms of "
+        f"the GNU {title} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+        "option) any later version."
+        for name, title, version in (
+            ("lgpl2", "Library General Public License", "2"),
+            ("lgpl2.1", "Lesser General Public License", "2.1"),
+            ("lgpl3", "Lesser General Public License", "3"),
+            ("agpl3", "Affero General Public License", "3"),
+        )
+        for subject in ("program", "library")
+    },
+    "lgpl2.1-work": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl3-work": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl3-work": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "epl1": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+    "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+    "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl2-accompanies": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+    "License v2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-v20.html",
+    "boost-short": "Distributed under the Boost Software License, Version 1.0.",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+    'and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, '
+    "and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the "
+    "Software is furnished to do so, all subject to the following:",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+    "to alter it and redistribute it freely, subject to the following restrictions:",
+    "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+    "this work.",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+    "rights to this software to the public domain worldwide.",
+    "cc0-short": "Licensed under CC0 1.0.",
     "mpl2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
@@ -75,6 +108,23 @@ RULES = (
     (("gpl2-work",), "GPL-2.0-only"),
     (("gpl3-later",), "GPL-3.0-or-later"),
     (("gpl2-later",), "GPL-2.0-or-later"),
+    *(
+        ((f"{name}-later-{subject}",), f"{found}-or-later")
+        for name, found in (("lgpl2", "LGPL-2.0"), ("lgpl2.1", "LGPL-2.1"), ("lgpl3", "LGPL-3.0"), ("agpl3", "AGPL-3.0"))
+        for subject in ("program", "library")
+    ),
+    (("lgpl2.1-work",), "LGPL-2.1-only"),
+    (("lgpl3-work",), "LGPL-3.0-only"),
+    (("agpl3-work",), "AGPL-3.0-only"),
+    (("epl1",), "EPL-1.0"),
+    (("epl2",), "EPL-2.0"),
+    (("epl2-accompanies",), "EPL-2.0"),
+    (("boost-short",), "BSL-1.0"),
+    (("boost-grant",), "BSL-1.0"),
+    (("zlib-grant",), "Zlib"),
+    (("cc0-waiver",), "CC0-1.0"),
+    (("cc0-dedication",), "CC0-1.0"),
+    (("cc0-short",), "CC0-1.0"),
     (("mpl2",), "MPL-2.0"),
     (("cc-by-nc-short",), "CC-BY-NC-4.0"),
     (("cc-by-nc",), "CC-BY-NC-4.0"),
@@ -85,10 +135,17 @@ RULES = (
     (("unlicense",), "Unlicense"),
 )
 #: Every known sentence and every mention has one of these; texts without them are not split.
-CUES = ("licen", "permi", "redistribut", "warrant", "public domain")
+CUES = ("licen", "permi", "redistribut", "warrant", "public domain", "waived")
 MENTION = r"\blicen[cs]ed? "
+#: Sentences that name a holder or a work, and what stands in for the name, which may itself hold an end mark.
+NAMED = (
+    (r"(neither the names? of) .{1,300}? (nor the names? of) (?:its|their|his|her|the|any|other) (contributors)",
+     "$1 the copyright holder $2 its $3"),
+    (r"(to the extent possible under law),? .{1,300}? ha(?:s|ve) (waived all copyright and related or neighbou?ring rights to) "
+     r".{1,300}?(?=[.]?(?:\s*\z|\s*\n\s*\n)|[.] )", "$1, the author has $2 this work"),
+)
 #: A sentence ends at an end mark before white space, but for "v." before a number, or where a list of conditions starts.
-END = r"(?<=[.!?]|conditions:|met:)(?<! v\.)\s+"
+END = r"(?<=[.!?]|conditions:|restrictions:|met:)(?<! v\.)\s+"
 #: It also ends at a blank line, or in the second reading at every line end.
 WRAPPED = END + r"|\n\s*\n"
 BY_LINE = END + r"|\n"
@@ -120,6 +177,8 @@ def scan_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def split(pattern: str) -> Column:
         joined = F.regexp_replace(text, r"(?m)^[ \t]*(?://|#|\*|--|;)+[ \t]?", "")
+        for named, general in NAMED:
+            joined = F.regexp_replace(joined, "(?is)" + named.replace(" ", r"\s+"), general)
         return F.when(F.col("cued"), F.transform(F.split(joined, pattern), _normal)).otherwise(nothing)
 
     def identifiers(sentences: Column) -> Column:

@@ -25,6 +25,17 @@ CASES = {
     "import os\n\n" + commented("mit-grant", "mit-notice", "mit-as-is"): ["MIT"],
     commented("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"): ["BSD-3-Clause"],
     commented("bsd-grant") + "\n# 1. " + SENTENCES["bsd-source"] + "\n# 2. " + SENTENCES["bsd-binary"]: ["BSD-2-Clause"],
+    commented("bsd-grant", "bsd-source", "bsd-binary")
+    + "\n#    * Neither the name of Google Inc. nor the names of its\n# contributors may be used to endorse or promote products "
+    "derived from\n# this software without specific prior written permission.": ["BSD-3-Clause"],
+    "To the extent possible under law, J. Doe has waived all copyright and\nrelated or neighboring rights to tool.js. More.": [
+        "CC0-1.0"
+    ],
+    commented("lgpl2.1-later-library"): ["LGPL-2.1-or-later"],
+    commented("agpl3-later-program"): ["AGPL-3.0-or-later"],
+    commented("epl2") + "\n#\n# More.": ["EPL-2.0"],
+    commented("boost-short") + "\n# (See accompanying file LICENSE_1_0.txt)": ["BSL-1.0"],
+    commented("zlib-grant") + "\n# 1. The origin of this software must not be misrepresented.": ["Zlib"],
     commented("bsd-source", "bsd-grant"): [],
     "All licenses expire. You need a license to drive.": [],
     "": [],
@@ -39,7 +50,7 @@ def test_headers_give_their_licences(spark):
     assert len(found) == len(texts)
     for number, text in enumerate(texts):
         assert found[number].licenses == CASES.get(text, []), text
-    assert found[6].unknown_mentions == 1
+    assert found[texts.index("All licenses expire. You need a license to drive.")].unknown_mentions == 1
 
 
 def test_every_known_sentence_is_found_alone(spark):
