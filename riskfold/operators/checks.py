@@ -495,10 +495,8 @@ def result_check_suite(model, params: ExposureParams = ExposureParams()) -> Data
         frames += _rows_from(
             row, name,
             [("rows", "row_count", "expected_rows"), ("unique_accounts", "duplicate_accounts", 0),
-             ("lost_accounts", "lost_accounts", 0)],
+             ("lost_accounts", "lost_accounts", 0), ("exposure_domains", "domain_violations", 0)],
         )
-        if name == "account_ead":
-            frames += _rows_from(row, name, [("exposure_domains", "domain_violations", 0)])
     frames.append(_flag_row(ead_formula_recheck(ead, model.accounts), "account_ead.formula"))
     alloc = allocation_fraction_check(model.allocations)
     frames += _rows_from(
@@ -507,14 +505,15 @@ def result_check_suite(model, params: ExposureParams = ExposureParams()) -> Data
     )
     cons = collateral_conservation_check(model.allocations, coll)
     frames.append(_flag_row(cons, "collateral.total_conserved"))
-    by_account = model.collateral_by_account.groupBy("account_id").count()
-    frames.append(
-        _flag_row(by_account.agg((count_if(F.col("count") > 1) == 0).alias("passed")), "collateral.one_row_per_account")
-    )
+    links = model.links.agg(F.count(F.lit(1)).alias("links"))
+    allocated = model.allocations.agg(F.count(F.lit(1)).alias("allocations")).crossJoin(links)
+    frames += _rows_from(allocated, "collateral", [("one_allocation_per_link", "allocations", "links")])
     accounts = model.accounts.agg(F.count(F.lit(1)).alias("accounts"))
     for name, rows in (("collateral", model.collateral_by_account), ("recoveries", model.recoveries_by_account)):
         bounded = rows.agg(F.count(F.lit(1)).alias("rows")).crossJoin(accounts).select((F.col("rows") <= F.col("accounts")).alias("passed"))
         frames.append(_flag_row(bounded, f"{name}.no_more_rows_than_accounts"))
+        repeated = rows.groupBy("account_id").count().agg((count_if(F.col("count") > 1) == 0).alias("passed"))
+        frames.append(_flag_row(repeated, f"{name}.one_row_per_account"))
     dedup = version_dedup_check(model.recoveries_latest, model.recoveries)
     frames += _rows_from(
         dedup, "recoveries",
