@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     documents = _table(spark, base, "documents").select("doc_id", "text")
     held_out = id_remainder("doc_id", 3) == 1
     model = toxicity.fit_toxicity(documents, _table(spark, base, "labels").where(~held_out))
-    return _scored(documents, held_out, toxicity.toxicity_score(model))
+    return _scored(toxicity.with_toxicity(documents, model), held_out, F.col("score"))
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Toxicity from two character models: is a text likelier among toxic or ordinary ones?
+"""Toxicity from character and word models: is a text likelier among toxic or ordinary ones?
 
-Both are Kneser-Ney models of the next character after three others. Each class
+The character models are Kneser-Ney models of the next character after three others. Each class
 has its own counts of the longest sequences; the shorter ones, which fill in
 for what a class has not seen, are counted over the whole corpus and shared. So
 a rare word counts by its familiar parts, and what both classes lack cancels out.
+The word models are the same for whole words in any script. Their counts come from
+all texts and all labels, and stay in a table that is joined to the texts.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes
+from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes, written
+from riskfold.llm.words import NORMAL
 
-#: Labelled documents that the class counts come from, half of each label.
+#: Labelled documents that the character models' class counts come from, half of each label.
 SAMPLE_ROWS = 16_000
 ORDER = 4
 BITS = 5
@@ -33,14 +36,43 @@ SYMBOLS = np.array(
 )
 
 
+#: A random number for each byte of a word, and none for gaps.
+BYTE_CODES = np.random.default_rng(1).integers(1, 2**63, 256).astype(np.uint64) * (np.arange(256) != 32).astype(np.uint64)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+WORDS = "word long, toxic long, ordinary long, corpus long"
+
+
 class ToxicityModel(NamedTuple):
-    """Log-likelihood ratio of each character sequence, and how a text's ratio becomes a chance."""
+    """Log-likelihood ratios of character sequences and words, and how a text's ratios become a chance."""
 
     ratios: np.ndarray
-    slope: float
+    words: DataFrame  # word and ratio
+    slopes: tuple[float, float]
     offset: float
 
 
+def word_codes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word of a text.
+
+    Chinese and Japanese have no gaps between words; there every two neighbouring characters count as one.
+    """
+    symbols = np.frombuffer(b" " + text.translate(NORMAL) + b" ", np.uint8)
+    unspaced = (symbols >= 0xE3) & (symbols <= 0xE9)  # first of three bytes
+    after = np.append(np.zeros(3, bool), unspaced)[: len(symbols)]
+    gap = symbols == 32
+    starts = np.flatnonzero(~gap & (np.append(True, gap[:-1]) | unspaced | after))
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    lengths = np.diff(np.append(starts, len(symbols)))
+    place = np.arange(starts[0], len(symbols)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), MULTIPLIER))
+    codes = np.add.reduceat(BYTE_CODES[symbols[starts[0] :]] * powers[place], starts - starts[0])
+    paired = np.flatnonzero(unspaced[starts[:-1]] & unspaced[starts[1:]] & (lengths[:-1] == 3))
+    pairs = codes[paired] * MULTIPLIER + codes[paired + 1]
+    codes[paired] = pairs
+    return codes.view(np.int64)
+
+
 def sequences(text: bytes) -> np.ndarray:
     """Numbers of all sequences of ORDER symbols in a text, with one gap between words."""
     symbols = SYMBOLS[np.frombuffer(b" " + text + b" ", np.uint8)]
@@ -90,23 +122,56 @@ def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"sequence": seen, "toxic": toxic, "ordinary": ordinary, "corpus": toxic + ordinary + rest})
 
 
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [word_codes(text) for text in batch["text"]]
+        words, which = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_inverse=True)
+        labels = np.repeat(batch["label"].to_numpy(), [len(f) for f in found])
+        toxic, ordinary = (np.bincount(which[labels == label], minlength=len(words)) for label in (1, 0))
+        corpus = np.bincount(which, minlength=len(words))
+        yield pd.DataFrame({"word": words, "toxic": toxic, "ordinary": ordinary, "corpus": corpus})
+
+
+def word_ratios(texts: DataFrame) -> DataFrame:
+    """``word`` and the log of how much likelier it is among toxic texts, for each word of a labelled text.
+
+    ``texts`` has ``text`` and ``label``: 1, 0, or 2 if unknown. What a class lacks is filled in from the whole corpus.
+    """
+    counts = ("toxic", "ordinary", "corpus")
+    found = texts.mapInPandas(_count_words, WORDS).groupBy("word").agg(*(F.sum(c).alias(c) for c in counts))
+    found = written(found, "toxicity_words")
+    totals = found.agg(*(F.sum(c).alias(c) for c in counts), *(F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in counts)).first()
+
+    def chance(label: str) -> Column:
+        total = float(max(totals[label] or 0, 1))
+        rest = DISCOUNT * (totals[f"{label}_words"] or 0) / total
+        return F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) / total + rest * F.col("corpus") / float(totals["corpus"] or 1)
+
+    labelled = found.where("toxic + ordinary > 0" if totals["toxic"] and totals["ordinary"] else "false")
+    return written(labelled.select("word", F.log(chance("toxic") / chance("ordinary")).alias("ratio")), "toxicity_ratios")
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
-    """Count sequences over all documents, and by class over a bounded sample of ``labels``.
+    """Count words and sequences over all documents and by class.
 
-    A fifth of the sample is kept out of the class counts; it sets how evidence
-    becomes a chance. Rows with a null id or label teach nothing. Without labels
-    every text gets the same score.
+    Words are counted by class over all ``labels``, sequences over a bounded sample.
+    A fifth of the labels is kept out of the class counts; a sample of it sets how
+    evidence becomes a chance. Rows with a null id or label teach nothing. Without
+    labels every text gets the same score.
     """
     prepare_workers(documents.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("doc_id").isNotNull())
     sample = balanced_sample(known, "label", "doc_id", sample_rows)
     kept_out = F.pmod(F.xxhash64("doc_id", F.lit("kept out")), F.lit(5)) == 0
     texts = documents.select("doc_id", text_bytes().alias("text"))
+
+    def labelled(taught: DataFrame) -> DataFrame:
+        return texts.join(taught, "doc_id", "left").select("text", F.coalesce("label", F.lit(2)).alias("label"))
+
     counted = (
-        texts.join(F.broadcast(sample.where(~kept_out)), "doc_id", "left")
-        .select("text", F.coalesce("label", F.lit(2)).alias("label"))
+        labelled(F.broadcast(sample.where(~kept_out)))
         .mapInPandas(_count_sequences, "sequence long, toxic long, ordinary long, corpus long")
         .groupBy("sequence")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.sum("corpus").alias("corpus"))
@@ -114,16 +179,35 @@ def fit_toxicity(
     )
     counts = np.zeros((3, 1 << (BITS * ORDER)))
     counts[:, counted["sequence"].to_numpy()] = [counted[c].to_numpy() for c in ("toxic", "ordinary", "corpus")]
-    ratios = log_ratios(*counts)
+    ratios, words = log_ratios(*counts), word_ratios(labelled(known.where(~kept_out)))
 
     shares = {row.label: row["count"] for row in known.where("label is not null").groupBy("label").count().collect()}
-    checked = (
-        texts.join(F.broadcast(sample.where(kept_out)), "doc_id")
-        .select("label", _evidence_column(ratios)(F.col("text")).alias("evidence"))
-        .toArrow()
-        .to_pandas()
-    )
-    return ToxicityModel(ratios, *_fit_chance(checked["evidence"].to_numpy(), checked["label"].to_numpy(), shares))
+    taught = documents.select("doc_id", "text").join(F.broadcast(sample.where(kept_out)), "doc_id").select("label", "text")
+    checked = _with_evidence(taught, ratios, words).toArrow().to_pandas()
+    slopes, offset = _fit_chance(checked[["sequences", "words"]].to_numpy(), checked["label"].to_numpy(), shares)
+    return ToxicityModel(ratios, words, slopes, offset)
+
+
+def _with_evidence(documents: DataFrame, ratios: np.ndarray, words: DataFrame) -> DataFrame:
+    """All columns but ``text``, and the evidence of each text's ``sequences`` and ``words``."""
+
+    @F.pandas_udf("array<struct<word:long,share:double>>")
+    def shares(texts: pd.Series) -> pd.Series:
+        found = []
+        for text in texts:
+            codes, times = np.unique(word_codes(text), return_counts=True)
+            weights = times / np.sqrt(max(times.sum(), 1))
+            found.append([{"word": word, "share": share} for word, share in zip(codes.tolist(), weights.tolist())])
+        return pd.Series(found)
+
+    others = [c for c in documents.columns if c != "text"]
+    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*others).alias("row"), text_bytes().alias("text"))
+    found = rows.select("row_id", "row", _evidence_column(ratios)("text").alias("sequences"), shares("text").alias("shares"))
+    each = found.select("row_id", "row", "sequences", F.explode_outer("shares").alias("found"))
+    each = each.select("row_id", "row", "sequences", "found.word", "found.share").join(words, "word", "left")
+    evidence = F.coalesce(F.sum(F.col("share") * F.col("ratio")), F.lit(0.0)).alias("words")
+    summed = each.groupBy("row_id").agg(F.first("row").alias("row"), F.first("sequences").alias("sequences"), evidence)
+    return summed.select("row.*", "sequences", "words")
 
 
 def _evidence_column(ratios: np.ndarray):
@@ -134,30 +218,35 @@ def _evidence_column(ratios: np.ndarray):
     return evidence
 
 
-def _fit_chance(evidence: np.ndarray, labels: np.ndarray, shares: dict[int, int]) -> tuple[float, float]:
-    """Logistic regression on the evidence, each class weighted by its share of all labels.
+def _fit_chance(evidence: np.ndarray, labels: np.ndarray, shares: dict[int, int]) -> tuple[tuple[float, ...], float]:
+    """Logistic regression on the columns of evidence, each class weighted by its share of all labels.
 
     From the second half of the steps on, a label counts less the less likely it
     is, so that mislabelled texts do not flatten the curve.
     """
     if len(set(labels)) < 2:
-        return 0.0, float(np.log((shares.get(1, 0) + 0.5) / (shares.get(0, 0) + 0.5)))
+        return (0.0,) * evidence.shape[1], float(np.log((shares.get(1, 0) + 0.5) / (shares.get(0, 0) + 0.5)))
     weights = np.array([shares[k] / (labels == k).sum() for k in labels])
     weights *= len(labels) / weights.sum()
-    scale = max(float(evidence.std()), 1e-9)
-    inputs = np.stack([evidence / scale, np.ones(len(evidence))], 1)
-    found = np.zeros(2)
+    scale = np.maximum(evidence.std(0), 1e-9)
+    inputs = np.column_stack([evidence / scale, np.ones(len(evidence))])
+    found = np.zeros(inputs.shape[1])
     for step_number in range(80):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
         trust = weights * (np.where(labels == 1, chance, 1 - chance) if step_number >= 40 else 1)
         slope = inputs.T @ (trust * (labels - chance)) - 0.1 * found
-        curve = (inputs * (trust * chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(2)
+        curve = (inputs * (trust * chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(found))
         step = np.linalg.solve(curve, slope)
         found += step / max(1.0, np.abs(step).max())
-    return float(found[0]) / scale, float(found[1])
+    return tuple((found[:-1] / scale).tolist()), float(found[-1])
 
 
-def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:
-    """Chance that a text is toxic, from 0 to 1; a null text scores like an empty one."""
-    value = _evidence_column(model.ratios)(text_bytes(text))
-    return 1 / (1 + F.exp(-(F.lit(model.slope) * value + F.lit(model.offset))))
+def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """All columns but ``text``, and ``score``: the chance that a text is toxic, from 0 to 1.
+
+    A null text scores like an empty one.
+    """
+    others = F.struct(*(c for c in documents.columns if c != "text")).alias("row")
+    found = _with_evidence(documents.select(others, "text"), model.ratios, model.words)
+    value = F.lit(model.slopes[0]) * F.col("sequences") + F.lit(model.slopes[1]) * F.col("words") + F.lit(model.offset)
+    return found.select("row.*", (1 / (1 + F.exp(-value))).alias("score"))

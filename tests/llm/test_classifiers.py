@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskfold.llm import language, quality, toxicity
 from riskfold.llm.boosting import fit_boosted_trees
@@ -42,17 +43,36 @@ def test_languages(spark):
 
 
 @pytest.mark.parametrize("fit, score", [
-    (toxicity.fit_toxicity, toxicity.toxicity_score),
-    (quality.fit_quality, quality.quality_score),
+    (toxicity.fit_toxicity, toxicity.with_toxicity),
+    (quality.fit_quality, lambda documents, model: documents.withColumn("score", quality.quality_score(model))),
 ])
 def test_two_labels(spark, fit, score):
     documents = texts(spark, {0: ["ka", "to", "mi"], 1: ["ka", "to", "MI!", "$$ "]})
     labels = documents.where("doc_id % 4 <> 0 or doc_id is null").select("doc_id", "label")
     model = fit(documents.select("doc_id", "text"), labels, "label")
-    assert accuracy(documents, (score(model) >= 0.5).cast("int")) > 0.9
-    assert all(0 <= r[0] <= 1 for r in documents.select(score(model)).collect())
+    scored = score(documents, model)
+    assert accuracy(scored, (F.col("score") >= 0.5).cast("int")) > 0.9
+    assert scored.count() == documents.count()
+    assert all(0 <= r[0] <= 1 for r in scored.select("score").collect())
     untaught = fit(documents.select("doc_id", "text"), labels.limit(0), "label")
-    assert len({round(r[0], 9) for r in documents.select(score(untaught)).collect()}) == 1
+    assert len({round(r[0], 9) for r in score(documents, untaught).select("score").collect()}) == 1
+
+
+def test_toxicity_tells_long_words_of_other_scripts_apart(spark):
+    """The made-up words of both labels have the same letters, and the same sequences of four but for a few."""
+    documents = texts(spark, {0: ["адад дада ", "ддаа аадд "], 1: ["адда дада ", "даад аадд "]}, 400)
+    labels = documents.where("doc_id % 4 <> 0").select("doc_id", "label")
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text"), labels, "label")
+    assert accuracy(toxicity.with_toxicity(documents, model), (F.col("score") >= 0.5).cast("int")) > 0.95
+
+
+def test_words_without_gaps_count_by_pairs():
+    def codes(text: str) -> list[int]:
+        return toxicity.word_codes(text.encode()).tolist()
+
+    assert codes("One, two") == codes("one") + codes("TWO") and len(codes("слово é")) == 2
+    assert codes("你好吗")[:2] == [codes("你好")[0], codes("好吗")[0]]
+    assert codes("") == codes("?!") == []
 
 
 def test_trees_learn_an_interaction():
