@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -49,7 +51,7 @@ def text_statistics(text: bytes) -> np.ndarray:
             np.log(len(text)),
             sum(map(len, found)) / n,
             len(distinct) / n,
-            max(map(found.count, found[:3]), default=0) / n,
+            max(Counter(found).values(), default=0) / n,
             1 - len(set(lines)) / max(len(lines), 1),
             sum(map(bytes.__eq__, found, found[1:])) / n,
             sum(map(bytes.isalpha, found)) / n,

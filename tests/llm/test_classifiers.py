@@ -81,3 +81,8 @@ def test_trees_learn_an_interaction():
     labels = ((rows[:, 1] > 0) ^ (rows[:, 3] > 0.5)).astype(float)
     model = fit_boosted_trees(rows[:2000], labels[:2000])
     assert ((model.probabilities(rows[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
+
+
+def test_the_most_frequent_word_counts_wherever_it_starts():
+    place = len(quality.BYTE_CLASSES) + quality.OTHER_STATISTICS.index("common_word")
+    assert quality.text_statistics(b"one two three four four four four four")[place] == 5 / 8
