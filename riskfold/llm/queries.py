@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import (
+    collocations,
     contamination,
     language,
     licenses,
     near_text,
     near_vectors,
     packing,
+    passages,
     quality,
     substrings,
     token_files,
@@ -114,3 +116,16 @@ def token_id_files(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(_table(spark, base, "documents"), path, tokenizer_definition())
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def word_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of each document without passages of 50 words that an earlier one holds."""
+    found = passages.without_known_passages(_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select(
+        "document.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return collocations.collocations(_table(spark, base, "documents"))
