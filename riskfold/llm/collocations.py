@@ -10,7 +10,6 @@ given up at once, and what is equal to the last word is a phrase with its count.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,13 +28,11 @@ COVERED_PERCENT = 50
 TOP = 2_000
 UNKNOWN = "und"
 
-#: Pieces of a text end at .,;:!? and at line ends, which all become a line feed; A-Z become a-z and a tab a space.
-NORMAL = bytes(
-    10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
-)
-WORD = re.compile(rb"\n|[^ \n]+")
+#: Pieces of a text end at .,;:!? and at line ends. These become a byte that no text in UTF-8 has; A-Z become a-z.
+END = b"\xff"
+NORMAL = bytes(END[0] if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Words that are counted together before anything is sent, and suffixes that meet in one group.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 GROUP_SUFFIXES = 1_000_000
 SUFFIXES = "part long, first binary, second binary, third binary, times binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -45,7 +42,7 @@ class _Numbers(dict):
     """Numbers of one language's words, given out as words are asked for."""
 
     def __init__(self, lang: str, names: list[tuple[str, bytes]]):
-        super().__init__({b"\n": 0})
+        super().__init__({END: 0})
         self.lang, self.names = lang, names
 
     def __missing__(self, word: bytes) -> int:
@@ -66,7 +63,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[tuple[str, b
         for lang, text in zip(batch["lang"], batch["text"]):
             if lang not in numbers:
                 numbers[lang] = _Numbers(lang, names)
-            words = WORD.findall(text.translate(NORMAL))
+            words = text.translate(NORMAL).replace(END, b" " + END + b" ").split()
             found.append(np.fromiter(chain(map(numbers[lang].__getitem__, words), [0]), np.int64, len(words) + 1))
             size += len(words)
             if size >= CHUNK_WORDS:
@@ -103,17 +100,22 @@ def local_suffixes(words: np.ndarray, most: int = MOST_WORDS) -> tuple[np.ndarra
     return np.concatenate(found), np.concatenate(counts)
 
 
+def _mixed(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row."""
+    mixed = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        mixed = (mixed + column) * MIX
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
 def _send_suffixes(parts: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for names, words in _chunks(batches):
             codes = np.array([0, *(word_code(*name) for name in names[1:])], np.uint64)
             rows, times = local_suffixes(words)
             found = codes[rows]
-            mixed = np.zeros(len(found), np.uint64)
-            for column in found.T:
-                mixed = (mixed + column) * MIX
-                mixed ^= mixed >> np.uint64(32)
-            part = (mixed % np.uint64(parts)).astype(np.int64)
+            part = (_mixed(found) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")  # within a part, words stay sorted and so compress well
             edges = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])) if len(order) else []
             yield pd.DataFrame(
@@ -132,9 +134,12 @@ def frequent_phrases(words: np.ndarray, times: np.ndarray, least: int) -> tuple[
     """Distinct rows of ``words`` that occur ``least`` times or more, and how often.
 
     Multikey quicksort: every open partition is split in three by one of its
-    words at its depth. The equal part goes on with the next word.
+    words at its depth. The equal part goes on with the next word. Rows that are
+    rare even together with all others of the same short hash are not sorted at all.
     """
-    pointers, sizes, depth = np.arange(len(words)), np.array([len(words)]), np.array([0])
+    slots = (_mixed(words) >> np.uint64(64 - max(len(words), 2).bit_length())).astype(np.int64)
+    pointers = np.flatnonzero(np.bincount(slots, times)[slots] >= least) if len(words) else slots
+    sizes, depth = np.array([len(pointers)]), np.array([0])
     random, found, counts = np.random.default_rng(3), [], []
     while len(pointers):
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -160,7 +165,7 @@ def frequent_phrases(words: np.ndarray, times: np.ndarray, least: int) -> tuple[
         pointers = kept[~np.repeat(complete, sizes)]
         rest = open_still & ~complete
         sizes, depth = sizes[rest], deeper[rest]
-    return (words[np.concatenate(found)], np.concatenate(counts)) if found else (words, times)
+    return (words[np.concatenate(found)], np.concatenate(counts)) if found else (words[:0], times[:0])
 
 
 def _count_group(least: int):
