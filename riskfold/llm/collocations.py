@@ -32,7 +32,7 @@ UNKNOWN = "und"
 END = b"\xff"
 NORMAL = bytes(END[0] if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Words that are counted together before anything is sent, and suffixes that meet in one group.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 500_000
 GROUP_SUFFIXES = 1_000_000
 SUFFIXES = "part long, first binary, second binary, third binary, times binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +64,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[tuple[str, b
             if lang not in numbers:
                 numbers[lang] = _Numbers(lang, names)
             words = text.translate(NORMAL).replace(END, b" " + END + b" ").split()
-            found.append(np.fromiter(chain(map(numbers[lang].__getitem__, words), [0]), np.int64, len(words) + 1))
+            found.append(np.fromiter(chain(map(numbers[lang].__getitem__, words), [0]), np.int32, len(words) + 1))
             size += len(words)
             if size >= CHUNK_WORDS:
                 yield names, np.concatenate(found)
@@ -86,16 +86,18 @@ def local_suffixes(words: np.ndarray, most: int = MOST_WORDS) -> tuple[np.ndarra
 
     A shorter suffix is counted wherever it stands, not just at the end of a piece; 0 fills it up.
     """
-    padded = np.concatenate([words, np.zeros(most, np.int64)])
-    suffix, places = words[words > 0], np.flatnonzero(words)
-    found, counts = [], []
+    padded = np.append(words, np.zeros(most, words.dtype))
+    places = np.flatnonzero(words)
+    suffix, found, counts = words[places], [], []
     for place in range(1, most):
-        follows = padded[places + place]
-        whole = follows > 0
-        places, suffix, follows = places[whole], suffix[whole], follows[whole]
-        _, first, suffix, times = np.unique(suffix << 32 | follows, return_index=True, return_inverse=True, return_counts=True)
-        rows = np.column_stack([padded[places[first] + k] for k in range(place + 1)])
-        found.append(np.pad(rows, ((0, 0), (0, most - place - 1))))
+        whole = padded[places + place] > 0
+        places, suffix = places[whole], suffix[whole]
+        keys = suffix.astype(np.int64) << 32 | padded[places + place]
+        _, first, suffix, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        rows = np.zeros((len(first), most), words.dtype)
+        for k in range(place + 1):
+            rows[:, k] = padded[places[first] + k]
+        found.append(rows)
         counts.append(times)
     return np.concatenate(found), np.concatenate(counts)
 
@@ -110,22 +112,21 @@ def _mixed(rows: np.ndarray) -> np.ndarray:
 
 
 def _send_suffixes(parts: int):
+    def packed(names: list[tuple[str, bytes]], words: np.ndarray) -> pd.DataFrame:
+        codes = np.array([0, *(word_code(*name) for name in names[1:])], np.uint64)
+        rows, times = local_suffixes(words)
+        part = (_mixed(codes[rows]) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")  # within a part, words stay sorted and so compress well
+        edges = np.flatnonzero(np.diff(part[order])) + 1
+        found = [
+            (int(part[chosen[0]]), *(codes[rows[chosen, k]].tobytes() for k in range(MOST_WORDS)), times[chosen].astype("<i4").tobytes())
+            for chosen in np.split(order, edges)
+            if len(chosen)
+        ]
+        return pd.DataFrame(found, columns=["part", "first", "second", "third", "times"])
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for names, words in _chunks(batches):
-            codes = np.array([0, *(word_code(*name) for name in names[1:])], np.uint64)
-            rows, times = local_suffixes(words)
-            found = codes[rows]
-            part = (_mixed(found) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")  # within a part, words stay sorted and so compress well
-            edges = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])) if len(order) else []
-            yield pd.DataFrame(
-                [
-                    (int(part[chosen[0]]), *(found[chosen, k].tobytes() for k in range(MOST_WORDS)), times[chosen].astype("<i8").tobytes())
-                    for chosen in np.split(order, edges[1:])
-                    if len(chosen)
-                ],
-                columns=["part", "first", "second", "third", "times"],
-            )
+        return (packed(*chunk) for chunk in _chunks(batches))
 
     return send
 
@@ -171,7 +172,7 @@ def frequent_phrases(words: np.ndarray, times: np.ndarray, least: int) -> tuple[
 def _count_group(least: int):
     def count(group: pd.DataFrame) -> pd.DataFrame:
         columns = [np.frombuffer(b"".join(group[name]), "<u8") for name in ("first", "second", "third")]
-        words, times = frequent_phrases(np.column_stack(columns), np.frombuffer(b"".join(group["times"]), "<i8"), least)
+        words, times = frequent_phrases(np.column_stack(columns), np.frombuffer(b"".join(group["times"]), "<i4"), least)
         names = dict(zip(("w1", "w2", "w3"), words.view(np.int64).T))
         return pd.DataFrame({**names, "a": times})
 
