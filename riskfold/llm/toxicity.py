@@ -4,8 +4,8 @@ The character models are Kneser-Ney models of the next character after three oth
 has its own counts of the longest sequences; the shorter ones, which fill in
 for what a class has not seen, are counted over the whole corpus and shared. So
 a rare word counts by its familiar parts, and what both classes lack cancels out.
-The word models are the same for whole words in any script. Their counts come from
-all texts and all labels, and stay in a table that is joined to the texts.
+The word models are the same for whole words in any script that labelled texts hold;
+how common these are in general is counted over the whole corpus, and shared.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes, written
+from riskfold.llm.tables import balanced_sample, prepare_workers, text_bytes
 from riskfold.llm.words import NORMAL
 
-#: Labelled documents that the character models' class counts come from, half of each label.
+#: Labelled documents that the class counts come from, half of each label. They also bound the words of the model.
 SAMPLE_ROWS = 16_000
 ORDER = 4
 BITS = 5
@@ -39,14 +39,14 @@ SYMBOLS = np.array(
 #: A random number for each byte of a word, and none for gaps.
 BYTE_CODES = np.random.default_rng(1).integers(1, 2**63, 256).astype(np.uint64) * (np.arange(256) != 32).astype(np.uint64)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-WORDS = "word long, toxic long, ordinary long, corpus long"
 
 
 class ToxicityModel(NamedTuple):
     """Log-likelihood ratios of character sequences and words, and how a text's ratios become a chance."""
 
     ratios: np.ndarray
-    words: DataFrame  # word and ratio
+    words: np.ndarray  # in ascending order
+    word_ratios: np.ndarray
     slopes: tuple[float, float]
     offset: float
 
@@ -105,12 +105,6 @@ def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return (np.maximum(rows - DISCOUNT, 0) / np.maximum(total, 1) + rest * below).ravel()
 
 
-def _evidence(ratios: np.ndarray, texts: pd.Series) -> np.ndarray:
-    """Log-likelihood ratio of each text over the root of its length, so that chance differences weigh the same."""
-    found = [ratios[sequences(text)] for text in texts]
-    return np.array([r.sum(dtype=float) / np.sqrt(max(len(r), 1)) for r in found])
-
-
 def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     size = 1 << (BITS * ORDER)
     counts = np.zeros((3, size), np.int64)
@@ -128,50 +122,71 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, which = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_inverse=True)
         labels = np.repeat(batch["label"].to_numpy(), [len(f) for f in found])
         toxic, ordinary = (np.bincount(which[labels == label], minlength=len(words)) for label in (1, 0))
-        corpus = np.bincount(which, minlength=len(words))
-        yield pd.DataFrame({"word": words, "toxic": toxic, "ordinary": ordinary, "corpus": corpus})
+        yield pd.DataFrame({"word": words, "toxic": toxic, "ordinary": ordinary})
 
 
-def word_ratios(texts: DataFrame) -> DataFrame:
-    """``word`` and the log of how much likelier it is among toxic texts, for each word of a labelled text.
+def _count_known(known: np.ndarray):
+    """How often each of the ``known`` words occurs in the texts of one task."""
 
-    ``texts`` has ``text`` and ``label``: 1, 0, or 2 if unknown. What a class lacks is filled in from the whole corpus.
-    """
-    counts = ("toxic", "ordinary", "corpus")
-    found = texts.mapInPandas(_count_words, WORDS).groupBy("word").agg(*(F.sum(c).alias(c) for c in counts))
-    found = written(found, "toxicity_words")
-    totals = found.agg(*(F.sum(c).alias(c) for c in counts), *(F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in counts)).first()
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(len(known) + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                counts += np.bincount(_places(known, word_codes(text)), minlength=len(counts))
+        seen = np.flatnonzero(counts[:-1])
+        yield pd.DataFrame({"place": seen, "corpus": counts[seen]})
+
+    return count
+
+
+def _places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word stands among the ``known`` ones; their number for others."""
+    place = np.searchsorted(known, words)
+    return np.where(np.append(known, 0)[place] == words, place, len(known)) if len(known) else np.zeros(len(words), np.int64)
+
+
+def word_log_ratios(toxic: np.ndarray, ordinary: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Log of how much likelier each word is among toxic texts; what a class lacks is filled in from the corpus."""
+    if not (toxic.any() and ordinary.any()):
+        return np.zeros(len(corpus))
+    shared = corpus / corpus.sum()
 
-    def chance(label: str) -> Column:
-        total = float(max(totals[label] or 0, 1))
-        rest = DISCOUNT * (totals[f"{label}_words"] or 0) / total
-        return F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) / total + rest * F.col("corpus") / float(totals["corpus"] or 1)
+    def chance(counts: np.ndarray) -> np.ndarray:
+        return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * (counts > 0).sum() * shared) / counts.sum()
 
-    labelled = found.where("toxic + ordinary > 0" if totals["toxic"] and totals["ordinary"] else "false")
-    return written(labelled.select("word", F.log(chance("toxic") / chance("ordinary")).alias("ratio")), "toxicity_ratios")
+    return np.log(chance(toxic) / chance(ordinary))
+
+
+def _fit_words(texts: DataFrame, taught: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words of the ``taught`` texts and their log-likelihood ratios."""
+    sample = texts.join(F.broadcast(taught), "doc_id").select("text", "label")
+    counted = sample.mapInPandas(_count_words, "word long, toxic long, ordinary long").groupBy("word")
+    found = counted.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow().sort_by("word")
+    words, toxic, ordinary = (found[c].to_numpy() for c in ("word", "toxic", "ordinary"))
+    counts = texts.select("text").mapInPandas(_count_known(words), "place long, corpus long").groupBy("place").agg(F.sum("corpus").alias("corpus")).toArrow()
+    corpus = np.zeros(len(words))
+    corpus[counts["place"].to_numpy()] = counts["corpus"].to_numpy()
+    return words, word_log_ratios(toxic, ordinary, corpus)
 
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
-    """Count words and sequences over all documents and by class.
+    """Count words and sequences over all documents, and by class over a bounded sample of ``labels``.
 
-    Words are counted by class over all ``labels``, sequences over a bounded sample.
-    A fifth of the labels is kept out of the class counts; a sample of it sets how
-    evidence becomes a chance. Rows with a null id or label teach nothing. Without
-    labels every text gets the same score.
+    A fifth of the sample is kept out of the class counts; it sets how evidence
+    becomes a chance. Rows with a null id or label teach nothing, and repeated
+    rows count as often as they stand. Without labels, or documents, every text
+    gets the same score.
     """
     prepare_workers(documents.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("doc_id").isNotNull())
     sample = balanced_sample(known, "label", "doc_id", sample_rows)
     kept_out = F.pmod(F.xxhash64("doc_id", F.lit("kept out")), F.lit(5)) == 0
     texts = documents.select("doc_id", text_bytes().alias("text"))
-
-    def labelled(taught: DataFrame) -> DataFrame:
-        return texts.join(taught, "doc_id", "left").select("text", F.coalesce("label", F.lit(2)).alias("label"))
-
     counted = (
-        labelled(F.broadcast(sample.where(~kept_out)))
+        texts.join(F.broadcast(sample.where(~kept_out)), "doc_id", "left")
+        .select("text", F.coalesce("label", F.lit(2)).alias("label"))
         .mapInPandas(_count_sequences, "sequence long, toxic long, ordinary long, corpus long")
         .groupBy("sequence")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.sum("corpus").alias("corpus"))
@@ -179,41 +194,22 @@ def fit_toxicity(
     )
     counts = np.zeros((3, 1 << (BITS * ORDER)))
     counts[:, counted["sequence"].to_numpy()] = [counted[c].to_numpy() for c in ("toxic", "ordinary", "corpus")]
-    ratios, words = log_ratios(*counts), word_ratios(labelled(known.where(~kept_out)))
+    evidence = (log_ratios(*counts), *_fit_words(texts, sample.where(~kept_out)))
 
     shares = {row.label: row["count"] for row in known.where("label is not null").groupBy("label").count().collect()}
-    taught = documents.select("doc_id", "text").join(F.broadcast(sample.where(kept_out)), "doc_id").select("label", "text")
-    checked = _with_evidence(taught, ratios, words).toArrow().to_pandas()
-    slopes, offset = _fit_chance(checked[["sequences", "words"]].to_numpy(), checked["label"].to_numpy(), shares)
-    return ToxicityModel(ratios, words, slopes, offset)
-
-
-def _with_evidence(documents: DataFrame, ratios: np.ndarray, words: DataFrame) -> DataFrame:
-    """All columns but ``text``, and the evidence of each text's ``sequences`` and ``words``."""
-
-    @F.pandas_udf("array<struct<word:long,share:double>>")
-    def shares(texts: pd.Series) -> pd.Series:
-        found = []
-        for text in texts:
-            codes, times = np.unique(word_codes(text), return_counts=True)
-            weights = times / np.sqrt(max(times.sum(), 1))
-            found.append([{"word": word, "share": share} for word, share in zip(codes.tolist(), weights.tolist())])
-        return pd.Series(found)
-
-    others = [c for c in documents.columns if c != "text"]
-    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*others).alias("row"), text_bytes().alias("text"))
-    found = rows.select("row_id", "row", _evidence_column(ratios)("text").alias("sequences"), shares("text").alias("shares"))
-    each = found.select("row_id", "row", "sequences", F.explode_outer("shares").alias("found"))
-    each = each.select("row_id", "row", "sequences", "found.word", "found.share").join(words, "word", "left")
-    evidence = F.coalesce(F.sum(F.col("share") * F.col("ratio")), F.lit(0.0)).alias("words")
-    summed = each.groupBy("row_id").agg(F.first("row").alias("row"), F.first("sequences").alias("sequences"), evidence)
-    return summed.select("row.*", "sequences", "words")
-
-
-def _evidence_column(ratios: np.ndarray):
-    @F.pandas_udf("double")
-    def evidence(texts: pd.Series) -> pd.Series:
-        return pd.Series(_evidence(ratios, texts))
+    checked = texts.join(F.broadcast(sample.where(kept_out)), "doc_id").select("label", _evidence_column(*evidence)("text").alias("found"))
+    found = checked.select("label", "found.*").toArrow().to_pandas()
+    return ToxicityModel(*evidence, *_fit_chance(found[["sequences", "words"]].to_numpy(), found["label"].to_numpy(), shares))
+
+
+def _evidence_column(ratios: np.ndarray, words: np.ndarray, word_ratios: np.ndarray):
+    """Log-likelihood ratios of a text over the root of its length, so that chance differences weigh the same."""
+    by_place = np.append(word_ratios, 0)
+
+    @F.pandas_udf("sequences double, words double")
+    def evidence(texts: pd.Series) -> pd.DataFrame:
+        found = [(ratios[sequences(text)], by_place[_places(words, word_codes(text))]) for text in texts]
+        return pd.DataFrame([[r.sum(dtype=float) / np.sqrt(max(len(r), 1)) for r in both] for both in found], columns=["sequences", "words"])
 
     return evidence
 
@@ -244,9 +240,9 @@ def _fit_chance(evidence: np.ndarray, labels: np.ndarray, shares: dict[int, int]
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns but ``text``, and ``score``: the chance that a text is toxic, from 0 to 1.
 
-    A null text scores like an empty one.
+    A null text scores like an empty one. Rows are judged by themselves.
     """
-    others = F.struct(*(c for c in documents.columns if c != "text")).alias("row")
-    found = _with_evidence(documents.select(others, "text"), model.ratios, model.words)
-    value = F.lit(model.slopes[0]) * F.col("sequences") + F.lit(model.slopes[1]) * F.col("words") + F.lit(model.offset)
+    evidence = _evidence_column(model.ratios, model.words, model.word_ratios)(text_bytes())
+    found = documents.select(F.struct(*(c for c in documents.columns if c != "text")).alias("row"), evidence.alias("found"))
+    value = F.lit(model.slopes[0]) * F.col("found.sequences") + F.lit(model.slopes[1]) * F.col("found.words") + F.lit(model.offset)
     return found.select("row.*", (1 / (1 + F.exp(-value))).alias("score"))

@@ -75,6 +75,47 @@ def test_words_without_gaps_count_by_pairs():
     assert codes("") == codes("?!") == []
 
 
+def test_smoothed_ratios_equal_a_plain_calculation():
+    rng = np.random.default_rng(8)
+    size, discount = 1 << toxicity.BITS, toxicity.DISCOUNT
+    places = rng.choice(size**4, 3_000, replace=False) % size**2 * 37 % size**4
+    toxic, ordinary, rest = (np.zeros(size**4) for _ in range(3))
+    for counts in (toxic, ordinary, rest):
+        np.add.at(counts, rng.choice(places, 900), 1)
+    corpus = toxic + ordinary + rest
+
+    def seen(counts) -> dict[tuple, int]:
+        return {tuple(place // size**k % size for k in (3, 2, 1, 0)): int(counts[place]) for place in np.flatnonzero(counts).tolist()}
+
+    def chance(counts: dict[tuple, int], word: tuple, shorter) -> float:
+        same = {k: c for k, c in counts.items() if k[:-1] == word[:-1]}
+        total = sum(same.values())
+        return (max(same.get(word, 0) - discount, 0) + discount * len(same) * shorter(word[1:])) / total if total else shorter(word[1:])
+
+    levels = [set(seen(corpus))]
+    contexts = []
+    for _ in range(3):
+        found: dict[tuple, int] = {}
+        for word in levels[-1]:
+            found[word[1:]] = found.get(word[1:], 0) + 1
+        contexts.append(found)
+        levels.append(set(found))
+
+    def shared(word: tuple) -> float:
+        return chance(contexts[3 - len(word)], word, shared) if word else 1 / size
+
+    ratios = toxicity.log_ratios(toxic, ordinary, corpus)
+    for place in [*places[:60].tolist(), 5, size**4 - 1]:
+        word = tuple(place // size**k % size for k in (3, 2, 1, 0))
+        expected = np.log(chance(seen(toxic), word, shared) / chance(seen(ordinary), word, shared))
+        assert abs(ratios[place] - expected) < 1e-5
+
+    found = toxicity.word_log_ratios(np.array([3, 0, 1]), np.array([1, 2, 0]), np.array([10, 6, 4]))
+    toxic_chance = [(2.25 + 1.5 * 0.5) / 4, 1.5 * 0.3 / 4, (0.25 + 1.5 * 0.2) / 4]
+    ordinary_chance = [(0.25 + 1.5 * 0.5) / 3, (1.25 + 1.5 * 0.3) / 3, 1.5 * 0.2 / 3]
+    assert np.allclose(found, np.log(np.array(toxic_chance) / ordinary_chance))
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     rows = rng.normal(size=(3000, 5))
