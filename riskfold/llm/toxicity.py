@@ -10,7 +10,7 @@ how common these are in general is counted over the whole corpus, and shared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -129,20 +129,26 @@ def _count_known(known: np.ndarray):
     """How often each of the ``known`` words occurs in the texts of one task."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(len(known) + 1, np.int64)
+        counts, places_of = np.zeros(len(known) + 1, np.int64), _places(known)
         for batch in batches:
-            for text in batch["text"]:
-                counts += np.bincount(_places(known, word_codes(text)), minlength=len(counts))
+            found = np.concatenate([np.zeros(0, np.int64), *map(word_codes, batch["text"])])
+            counts += np.bincount(places_of(found), minlength=len(counts))
         seen = np.flatnonzero(counts[:-1])
         yield pd.DataFrame({"place": seen, "corpus": counts[seen]})
 
     return count
 
 
-def _places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Where each word stands among the ``known`` ones; their number for others."""
-    place = np.searchsorted(known, words)
-    return np.where(np.append(known, 0)[place] == words, place, len(known)) if len(known) else np.zeros(len(words), np.int64)
+def _places(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from words to their places among the ``known`` ones; their number stands for others."""
+    padded = np.append(known, 0)
+
+    def places(words: np.ndarray) -> np.ndarray:
+        found, which = np.unique(words, return_inverse=True)  # in order, a search stays close to the last
+        place = np.searchsorted(known, found)
+        return np.where(padded[place] == found, place, len(known))[which]
+
+    return places
 
 
 def word_log_ratios(toxic: np.ndarray, ordinary: np.ndarray, corpus: np.ndarray) -> np.ndarray:
@@ -204,11 +210,11 @@ def fit_toxicity(
 
 def _evidence_column(ratios: np.ndarray, words: np.ndarray, word_ratios: np.ndarray):
     """Log-likelihood ratios of a text over the root of its length, so that chance differences weigh the same."""
-    by_place = np.append(word_ratios, 0)
+    by_place, places = np.append(word_ratios, 0), _places(words)
 
     @F.pandas_udf("sequences double, words double")
     def evidence(texts: pd.Series) -> pd.DataFrame:
-        found = [(ratios[sequences(text)], by_place[_places(words, word_codes(text))]) for text in texts]
+        found = [(ratios[sequences(text)], by_place[places(word_codes(text))]) for text in texts]
         return pd.DataFrame([[r.sum(dtype=float) / np.sqrt(max(len(r), 1)) for r in both] for both in found], columns=["sequences", "words"])
 
     return evidence
