@@ -11,9 +11,13 @@ def decode(cell: Column) -> Column:
 
     Invalid JSON gives null.  JSON ``null`` stays a VOID variant.
     """
-    first = F.try_parse_json(cell)
-    inner = F.try_parse_json(F.try_variant_get(first, "$", "string"))
-    return F.when(F.schema_of_variant(first) == "STRING", inner).otherwise(first)
+    return unwrapped(F.try_parse_json(cell))
+
+
+def unwrapped(value: Column) -> Column:
+    """A VARIANT, or what its text holds as JSON if it is a string."""
+    inner = F.try_parse_json(F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", inner).otherwise(value)
 
 
 def kind(v: Column) -> Column:

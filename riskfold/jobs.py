@@ -20,6 +20,7 @@ from riskfold.operators import exposure as X
 from riskfold.operators import history as H
 from riskfold.operators import lineage as L
 from riskfold.operators import profile as P
+from riskfold.operators.documents import DocumentProfiles
 from riskfold.operators.landing import quarantine_summary as _quarantine_summary
 from riskfold.params import DEFAULT_CUTOFF, ExposureParams, ProfileParams
 from riskfold.plans import exports as E
@@ -293,6 +294,14 @@ def profile_ingest(spark: SparkSession, base: str) -> DataFrame:
     return _profiles(spark, base).ingest
 
 
+def profile_document_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Operators of all accepted profile documents; rejected documents are written with their reason."""
+    run_dir = new_run_dir(spark, "profile_documents")
+    found = DocumentProfiles(read_table(spark, base, "profile_documents"), run_dir)
+    sinks.write_parquet(found.rejected_documents, f"{run_dir}/rejected")
+    return found.operators
+
+
 def profile_nodes(spark: SparkSession, base: str) -> DataFrame:
     return P.profile_nodes(_profiles(spark, base).accepted)
 

@@ -42,13 +42,13 @@ def profile_key(query_id: Column) -> Column:
     return F.when(is_uuid(norm), norm).otherwise(strip_spaces(query_id))
 
 
-def decode_operators(stats: DataFrame) -> DataFrame:
-    """Every raw operator row decoded, with its profile key and row-level rule flags."""
+def decode_operators(stats: DataFrame, profile: Column | None = None) -> DataFrame:
+    """Every raw operator row decoded, with row-level rule flags and the profile it belongs to (by default its query's)."""
     norm = normalize_query_id(F.col("query_id"))
     valid_id = is_uuid(norm)
     d = stats.select(
         *[F.col(c).alias("raw_" + c) for c in RAW_COLUMNS],
-        profile_key(F.col("query_id")).alias("profile_id"),
+        (profile_key(F.col("query_id")) if profile is None else profile).alias("profile_id"),
         valid_id.alias("id_ok"),
         J.decode(F.col("parent_operators")).alias("_parents_v"),
         J.decode(F.col("operator_attributes")).alias("attrs"),

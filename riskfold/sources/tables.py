@@ -83,10 +83,13 @@ STATEMENT_HISTORY = TableSpec(
     ("query_id",),
 )
 CTAS_RUNS = TableSpec("ctas_runs", _schema(("query_id", S), ("run_id", S), ("started_at", TS)), ("query_id", "run_id"))
+PROFILE_DOCUMENTS = TableSpec(
+    "profile_documents", _schema(("document_id", L), ("saved_query_id", S), ("saved_at", TS), ("body", S)), ("document_id",)
+)
 
 # The five raw credit tables, in load order (parents before children).
 CREDIT_TABLES = (BORROWERS, CREDIT_ACCOUNTS, COLLATERAL_ASSETS, COLLATERAL_LINKS, RECOVERY_FORECASTS)
-ALL_TABLES = {t.name: t for t in (*CREDIT_TABLES, OPERATOR_STATS, STATEMENT_HISTORY, CTAS_RUNS)}
+ALL_TABLES = {t.name: t for t in (*CREDIT_TABLES, OPERATOR_STATS, STATEMENT_HISTORY, CTAS_RUNS, PROFILE_DOCUMENTS)}
 
 
 class SchemaMismatch(ValueError):
