@@ -67,13 +67,13 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int, out_type:
     return ratio_of_integers(unscaled(numerator, in_scale), unscaled(denominator, in_scale), scale, out_type)
 
 
-def discount(amount_micro: Column, rate_bps: Column, months: Column) -> Column:
+def discount(units: Column, rate_bps: Column, months: Column, scale: int = 6) -> Column:
     """amount / (1 + rate/10000)^(months/12), rounded half away from zero to 6 digits.
 
-    ``amount_micro`` is the exact amount in millionths of a euro.  The power
+    ``units`` is the exact amount in units of 10**-scale euro.  The power
     is taken in floating point and the quotient rounded once by the cast.
     """
-    amount = amount_micro.cast("double") / F.lit(1_000_000.0)
+    amount = units.cast("double") / F.lit(float(10**scale))
     power = F.pow(F.lit(1.0) + rate_bps.cast("double") / F.lit(10_000.0), months.cast("double") / F.lit(12.0))
     return (amount / power).cast(MONEY)
 

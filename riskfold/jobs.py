@@ -20,8 +20,10 @@ from riskfold.operators import exposure as X
 from riskfold.operators import history as H
 from riskfold.operators import lineage as L
 from riskfold.operators import profile as P
+from riskfold.operators import timeline as T
 from riskfold.operators.documents import DocumentProfiles
 from riskfold.operators.landing import quarantine_summary as _quarantine_summary
+from riskfold.operators.scenarios import stress_test
 from riskfold.params import DEFAULT_CUTOFF, ExposureParams, ProfileParams
 from riskfold.plans import exports as E
 from riskfold.plans import incremental as I
@@ -274,6 +276,28 @@ def late_revision_impact(spark: SparkSession, base: str) -> DataFrame:
     return A.late_revision_impact(as_of.recoveries_by_account, full.recoveries_by_account)
 
 
+def recovery_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each recovery event in order, with the change in present value from the one before."""
+    m = _model(spark, base)
+    return T.revision_history(m.recoveries, m.accounts)
+
+
+def exposure_loss_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Recoveries, loss and expected loss of the portfolio at the end of each day on which recovery rows arrived."""
+    m = _model(spark, base)
+    path = new_run_dir(spark, "loss_timeline")
+    sinks.write_parquet(m.account_collateral, path)
+    collateral = spark.read.parquet(path)
+    rows = m.landing.row_checked("recovery_forecasts")
+    return T.loss_timeline(m.raw["recovery_forecasts"], rows, collateral, collateral)
+
+
+def exposure_stress_test(spark: SparkSession, base: str) -> DataFrame:
+    """Extra loss per product under higher discount rates for collateral and lower asset values."""
+    m = _model(spark, base)
+    return stress_test(m.links, m.assets, m.account_ead, m.recoveries_by_account)
+
+
 # -- query profiles --------------------------------------------------------------
 def _profiles(spark: SparkSession, base: str) -> P.Profiles:
     return P.Profiles(read_table(spark, base, "operator_stats"), work_dir=new_run_dir(spark, "profiles"))
@@ -423,10 +447,32 @@ def phase_evidence(spark: SparkSession, base: str) -> DataFrame:
     return written
 
 
+def _written_evidence(spark: SparkSession, base: str) -> DataFrame:
+    path = new_run_dir(spark, "phase_evidence")
+    sinks.write_parquet(H.phase_evidence(_tagged(spark, base)), path)
+    return spark.read.parquet(path)
+
+
+def _accepted_ids(spark: SparkSession, base: str) -> DataFrame:
+    return _profiles(spark, base).verdicts.filter(F.col("reason").isNull()).select(F.col("profile_id").alias("query_id"))
+
+
 def profile_acceptance(spark: SparkSession, base: str) -> DataFrame:
-    evidence = H.phase_evidence(_tagged(spark, base))
-    accepted = _profiles(spark, base).verdicts.filter(F.col("reason").isNull()).select(F.col("profile_id").alias("query_id"))
-    return H.profile_acceptance(evidence, accepted)
+    return H.profile_acceptance(H.phase_evidence(_tagged(spark, base)), _accepted_ids(spark, base))
+
+
+def run_registry_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Registry entries that no accepted run supports, and accepted final tables that were never registered."""
+    evidence = _written_evidence(spark, base)
+    acceptance = H.profile_acceptance(evidence, _accepted_ids(spark, base))
+    statements = H.unique_statements(read_table(spark, base, "statement_history"))
+    return H.registry_audit(read_table(spark, base, "ctas_runs"), statements, evidence, acceptance)
+
+
+def execution_plan_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Time and query plan of each phase in the first and the second execution of a run."""
+    statements = H.unique_statements(read_table(spark, base, "statement_history"))
+    return H.plan_comparison(_written_evidence(spark, base), statements, _profiles(spark, base).ingest)
 
 
 def run_disjointness_check(spark: SparkSession, base: str) -> DataFrame:

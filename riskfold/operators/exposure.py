@@ -94,28 +94,39 @@ def exposure_columns(accounts_with_borrower: DataFrame) -> DataFrame:
     return out.select(*ACCOUNT_EAD_COLUMNS)
 
 
+def linked_shares(links: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each valid link with its asset and its share of the asset by weight."""
+    weight_sum = F.sum(F.col("allocation_weight").cast("bigint")).over(Window.partitionBy("collateral_id"))
+    joined = links.join(assets, "collateral_id", "inner").withColumn("weight_sum", weight_sum)
+    fraction = ratio_of_integers(F.col("allocation_weight"), F.col("weight_sum"), 12, FRACTION)
+    return joined.withColumn("allocation_fraction", fraction)
+
+
+def asset_value(rate_bps: int, fall_bps: int = 0):
+    """Discounted net value of an asset, whose valuation may first fall by some basis points.
+
+    The net realizable value, valuation·(1 - fall)·(1 - haircut) - cost, is exact:
+    from cents, in units of 10**-6 euro, or 10**-10 if the valuation falls.
+    """
+    whole = F.lit(10_000).cast(BIG_INT)
+    value = F.col("valuation_cents").cast(BIG_INT) * (F.lit(10_000) - F.col("haircut_bps")).cast(BIG_INT)
+    cost = F.col("realization_cost_cents").cast(BIG_INT) * whole
+    if fall_bps:
+        value, cost = value * F.lit(10_000 - fall_bps).cast(BIG_INT), cost * whole
+    net = F.greatest(value - cost, F.lit(0).cast(BIG_INT))
+    return discount(net, F.lit(rate_bps), F.col("months_to_realization"), 10 if fall_bps else 6)
+
+
+def allocated_value(rate_bps: int, fall_bps: int = 0):
+    return share_of_money(asset_value(rate_bps, fall_bps), F.col("allocation_fraction"))
+
+
 def collateral_allocations(links: DataFrame, assets: DataFrame, rate_bps: int) -> DataFrame:
     """Each valid link with its share of the asset's discounted net value."""
-    joined = links.join(assets, "collateral_id", "inner")
-    weight_sum = F.sum(F.col("allocation_weight").cast("bigint")).over(Window.partitionBy("collateral_id"))
-    # Net realizable value in millionths of a euro, exact:
-    # valuation·(1 - haircut/10000) - cost, from cents.
-    net_micro = F.col("valuation_cents").cast(BIG_INT) * (F.lit(10_000) - F.col("haircut_bps")).cast(BIG_INT) - (
-        F.col("realization_cost_cents").cast(BIG_INT) * F.lit(10_000).cast(BIG_INT)
-    )
-    net_micro = F.greatest(net_micro, F.lit(0).cast(BIG_INT))
-    out = (
-        joined.withColumn("weight_sum", weight_sum)
-        .withColumn(
-            "allocation_fraction",
-            ratio_of_integers(F.col("allocation_weight"), F.col("weight_sum"), 12, FRACTION),
-        )
-        .withColumn("asset_pv", discount(net_micro, F.lit(rate_bps), F.col("months_to_realization")))
-        .withColumn("allocated_pv", share_of_money(F.col("asset_pv"), F.col("allocation_fraction")))
-    )
+    out = linked_shares(links, assets).withColumn("asset_pv", asset_value(rate_bps))
     return out.select(
         "account_id", "collateral_id", "allocation_weight", "weight_sum", "allocation_fraction", "asset_pv",
-        "allocated_pv",
+        share_of_money(F.col("asset_pv"), F.col("allocation_fraction")).alias("allocated_pv"),
     )
 
 
@@ -180,13 +191,15 @@ def current_events(candidates: DataFrame) -> DataFrame:
     )
 
 
+def event_value():
+    """Discounted net value of a recovery row at its account's rate."""
+    net_micro = (F.col("recovery_cents") - F.col("cost_cents")).cast(BIG_INT) * F.lit(10_000).cast(BIG_INT)
+    return discount(net_micro, F.col("discount_bps"), F.col("months_to_recovery"))
+
+
 def recovery_event_pv_of(events: DataFrame) -> DataFrame:
     """Discounted net value of each current event at its account's rate."""
-    net_micro = (F.col("recovery_cents") - F.col("cost_cents")).cast(BIG_INT) * F.lit(10_000).cast(BIG_INT)
-    return events.select(
-        "recovery_event_id", "account_id", "version", "discount_bps",
-        discount(net_micro, F.col("discount_bps"), F.col("months_to_recovery")).alias("event_pv"),
-    )
+    return events.select("recovery_event_id", "account_id", "version", "discount_bps", event_value().alias("event_pv"))
 
 
 def recovery_event_pv(latest: DataFrame, accounts: DataFrame, params: ExposureParams = ExposureParams()) -> DataFrame:
@@ -205,20 +218,23 @@ def recoveries_by_account(event_pv: DataFrame) -> DataFrame:
 
 def account_lgd(collateral: DataFrame, by_account: DataFrame) -> DataFrame:
     """Capped recoveries and loss given default per account (wide)."""
-    zero = F.lit(0).cast(MONEY)
     out = (
         collateral.join(by_account, "account_id", "left")
         .withColumn("unsecured_recovery_pv", F.coalesce(F.col("unsecured_recovery_pv"), F.lit(0)).cast(MONEY))
         .withColumn("recovery_event_count", F.coalesce(F.col("recovery_event_count"), F.lit(0)).cast("bigint"))
-        .withColumn(
-            "recovery_capacity",
-            F.greatest(F.col("collateral_pv") + F.col("unsecured_recovery_pv"), zero).cast(MONEY),
-        )
+    )
+    return with_loss(out)
+
+
+def with_loss(rows: DataFrame) -> DataFrame:
+    """Rows with exposure, collateral and unsecured recoveries, and what is recovered and lost of them."""
+    capacity = F.greatest(F.col("collateral_pv") + F.col("unsecured_recovery_pv"), F.lit(0).cast(MONEY))
+    return (
+        rows.withColumn("recovery_capacity", capacity.cast(MONEY))
         .withColumn("capped_recovery", F.least(F.col("ead"), F.col("recovery_capacity")).cast(MONEY))
         .withColumn("lgd_amount", (F.col("ead") - F.col("capped_recovery")).cast(MONEY))
         .withColumn("lgd", ratio_half_up(F.col("lgd_amount"), F.col("ead"), 10, RATIO))
     )
-    return out
 
 
 def _top_account_struct():

@@ -9,7 +9,9 @@ version folder and published only after every result check passed.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -37,7 +39,8 @@ class CheckpointCountMismatch(AssertionError):
 class RunRecord:
     run_id: str
     run_dir: str
-    query_id: str = ""
+    query_id: str
+    started_at: dt.datetime
     checks: list = field(default_factory=list)
     reused_checkpoints: list = field(default_factory=list)
 
@@ -141,20 +144,37 @@ def materialized_model(
     return final_model, version, reused
 
 
+def shared_registry(spark: SparkSession) -> str:
+    """The registry of all runs below the same checkpoint folder."""
+    return f"{checkpoint_root(spark)}/riskfold/registry"
+
+
+def started_run(spark: SparkSession, run_dir: str) -> RunRecord:
+    """The record of the run in ``run_dir``; a run that is taken up again keeps its ids and start time."""
+    path = f"{run_dir}/run.json"
+    if not sinks.path_exists(spark, path):
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        sinks.write_text(spark, path, json.dumps({"run_id": str(uuid.uuid4()), "query_id": str(uuid.uuid4()), "started_at": now}))
+    found = json.loads(sinks.read_text(spark, path))
+    return RunRecord(found["run_id"], run_dir, found["query_id"], dt.datetime.fromisoformat(found["started_at"]))
+
+
 def run_exposure(
     spark: SparkSession,
     base: str,
     params: ExposureParams = ExposureParams(),
     run_dir: str | None = None,
     reuse_checkpoints: bool = False,
+    registry: str | None = None,
 ) -> tuple[DataFrame, RunRecord]:
     """The whole exposure run.  Returns the published customer table and a run record.
 
     Input problems are quarantined and reported as input check rows; any
-    failed result check raises before the final table is published.
+    failed result check raises before the final table is published. A run that
+    ends well is entered in ``registry``, by default the one all runs share.
     """
     run_dir = run_dir or new_run_dir(spark, "exposure")
-    record = RunRecord(run_id=str(uuid.uuid4()), run_dir=run_dir)
+    record = started_run(spark, run_dir)
     raw = read_credit_tables(spark, base)
     sinks.write_parquet(C.input_check_suite(raw, params), f"{run_dir}/checks/input")
     final_model, version, record.reused_checkpoints = materialized_model(spark, raw, run_dir, params, reuse_checkpoints)
@@ -163,8 +183,7 @@ def run_exposure(
     sinks.write_parquet(C.result_check_suite(final_model, params), results_path)
     record.checks = C.assert_passed(spark.read.parquet(results_path))
     sinks.publish(spark, table_root, version)
-    record.query_id = str(uuid.uuid4())
-    sinks.append_registry(spark, f"{run_dir}/registry", record.query_id, record.run_id)
+    sinks.register_run(spark, registry or shared_registry(spark), record.query_id, record.run_id, record.started_at)
     return sinks.read_published(spark, table_root), record
 
 

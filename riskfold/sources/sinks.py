@@ -9,11 +9,12 @@ and nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 POINTERS = "_pointers"
 
@@ -103,9 +104,22 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def append_registry(spark: SparkSession, path: str, query_id: str, run_id: str) -> None:
-    """Append (query_id, run_id, started_at = now) to a run registry table."""
-    row = spark.range(1).select(
-        F.lit(query_id).alias("query_id"), F.lit(run_id).alias("run_id"), F.current_timestamp().alias("started_at")
-    )
-    row.write.mode("append").parquet(path)
+REGISTRY = "query_id string, run_id string, started_at timestamp"
+
+
+def register_run(spark: SparkSession, registry: str, query_id: str, run_id: str, started_at: dt.datetime) -> None:
+    """Enter a run in the registry that all runs share.
+
+    Each run has a file of its own there, named by its id. So runs may register at
+    the same time, and one that registers again after a restart stays a single row.
+    """
+    path = f"{registry.rstrip('/')}/{run_id}.json"
+    if not path_exists(spark, path):
+        write_text(spark, path, json.dumps({"query_id": query_id, "run_id": run_id, "started_at": started_at.isoformat()}))
+
+
+def read_registry(spark: SparkSession, registry: str) -> DataFrame:
+    """``query_id``, ``run_id`` and ``started_at`` of every registered run; empty if there is no registry yet."""
+    if not path_exists(spark, registry):
+        return spark.createDataFrame([], REGISTRY)
+    return spark.read.schema(REGISTRY).option("pathGlobFilter", "*.json").option("mode", "FAILFAST").json(registry)
