@@ -64,23 +64,27 @@ class DocumentProfiles(Profiles):
         self.bodies = read_bodies(documents)
 
     @property
-    def decoded(self) -> DataFrame:
-        """Operators of readable documents with the flags that the rules for all profiles need."""
+    def cells(self) -> DataFrame:
+        """Operators of readable documents in the columns of the operator statistics."""
 
         def build() -> DataFrame:
-            readable = self.bodies.where("reason is null")
-            each = readable.select("document_id", "query_id", F.explode("operators").alias("operator"))
-            each = each.withColumn("operator", J.unwrapped(F.col("operator")))
+            # A filter on the reason would be pushed down to the scan, with all parsing repeated inside it.
+            readable = F.when(F.col("reason").isNull(), F.col("operators"))
+            each = self.bodies.select("document_id", "query_id", F.posexplode_outer(readable).alias("place", "operator"))
+            each = each.where("place is not null").withColumn("operator", J.unwrapped(F.col("operator")))
             same = normalize_query_id(F.try_variant_get("operator", "$.QUERY_ID", "string")) == F.col("query_id")
             columns = {"query_id": F.when(same, F.col("query_id")), "operator_type": F.try_variant_get("operator", "$.OPERATOR_TYPE", "string")}
             for name in RAW_COLUMNS:
                 if name not in columns:
                     value = _field(F.col("operator"), name)
                     columns[name] = _whole_number(value) if name in ("step_id", "operator_id") else _cell(value)
-            rows = each.select("document_id", *(columns[name].alias(name) for name in RAW_COLUMNS))
-            return decode_operators(rows, F.col("document_id").cast("string"))
+            return each.select("document_id", *(columns[name].alias(name) for name in RAW_COLUMNS))
+
+        return self._get("cells", build, written=True)
 
-        return self._get("decoded", build, written=True)
+    @property
+    def decoded(self) -> DataFrame:
+        return self._get("decoded", lambda: decode_operators(self.cells, F.col("document_id").cast("string")), written=True)
 
     @property
     def judged(self) -> DataFrame:

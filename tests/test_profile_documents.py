@@ -47,6 +47,7 @@ DOCUMENTS = {
     27: ([operator(0, [1]), operator(1, [0])], "cycle"),
     28: ([operator(0), 7], "bad_query_id"),
     29: ([operator(0)], "bad_saved_id"),
+    30: ([operator(0), None], "bad_query_id"),
 }
 
 
