@@ -28,6 +28,7 @@ from riskfold.params import DEFAULT_CUTOFF, ExposureParams, ProfileParams
 from riskfold.plans import exports as E
 from riskfold.plans import incremental as I
 from riskfold.plans import run as R
+from riskfold.plans.files import load_files
 from riskfold.plans.model import ExposureModel
 from riskfold.session import new_run_dir
 from riskfold.sources import sinks
@@ -150,7 +151,13 @@ def run_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, base: str) -> DataFrame:
-    return _file_manifest(spark, base)
+    return _file_manifest(spark, base, new_run_dir(spark, "file_hashes"))
+
+
+def source_file_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Load the raw tables file by file against their manifest; one record per file."""
+    work_dir = new_run_dir(spark, "file_load")
+    return load_files(spark, base, _file_manifest(spark, base, f"{work_dir}/manifest_hashes"), work_dir)
 
 
 # -- checks --------------------------------------------------------------------

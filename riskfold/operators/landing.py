@@ -98,9 +98,22 @@ def all_true(preds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, preds)
 
 
+#: A column that raw tables may have: the file a row comes from.
+SOURCE_FILE = "source_file"
+
+
 def distinct_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows of a raw table with the number of raw copies of each."""
-    return raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rows of a raw table with the number of raw copies of each, and their ``files`` if these are known."""
+    if SOURCE_FILE not in raw.columns:
+        return raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_file = raw.groupBy(*spec.columns, F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
+    files = F.collect_list(F.struct("file_name", F.col("n").alias("copies")))
+    return per_file.groupBy(*spec.columns).agg(F.sum("n").alias("copies"), files.alias("files"))
+
+
+def _with_reason(rows: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
+    files = [c for c in rows.columns if c == "files"]
+    return rows.select(*spec.columns, *files, "copies", reason.alias("reason"))
 
 
 def _first_reason(*cases: tuple[Column, str]) -> Column:
@@ -205,7 +218,7 @@ class Landing:
             .when(F.col("_conflict"), F.lit("conflict"))
             .when(F.col("_owners_differ"), F.lit("ownership"))
         )
-        return d.withColumn("reason", reason).select(*spec.columns, "copies", "reason")
+        return _with_reason(d, spec, reason)
 
     def _classify_recoveries(self) -> DataFrame:
         spec = RECOVERY_FORECASTS
@@ -219,7 +232,7 @@ class Landing:
         kept_account = F.when(F.col("_early").isNull(), F.col("account_id"))
         differ = F.min(kept_account).over(event) != F.max(kept_account).over(event)
         reason = F.when(F.col("_early").isNotNull(), F.col("_early")).when(differ, F.lit("ownership"))
-        return d.withColumn("reason", reason).select(*spec.columns, "copies", "reason")
+        return _with_reason(d, spec, reason)
 
     # -- valid rows ------------------------------------------------------
     # The valid tables are built on a shorter path than the row-level
@@ -236,7 +249,7 @@ class Landing:
 
     def _row_checked(self, spec: TableSpec) -> DataFrame:
         nulls, bad_domain = _null_or_domain(spec, self.params.reporting_day)
-        return self.raw[spec.name].filter(~nulls & ~bad_domain)
+        return self.raw[spec.name].select(*spec.columns).filter(~nulls & ~bad_domain)
 
     def row_checked(self, table: str) -> DataFrame:
         """Raw rows of ``table`` that pass the null and domain rules (no cross-row rules)."""
