@@ -41,29 +41,34 @@ def _model(spark: SparkSession, base: str, params: ExposureParams | None = None)
 
 
 # -- landing --------------------------------------------------------------
+def _landed(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Write the landing and the quarantine table of one raw table, and return the former."""
+    return R.write_landing_table(spark, _model(spark, base).landing, table, new_run_dir(spark, "landing"))
+
+
 def valid_borrowers(spark: SparkSession, base: str) -> DataFrame:
     """Typed, validated borrower rows."""
-    return _model(spark, base).borrowers
+    return _landed(spark, base, "borrowers")
 
 
 def valid_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Typed, validated account rows whose borrower is valid."""
-    return _model(spark, base).accounts
+    return _landed(spark, base, "credit_accounts")
 
 
 def valid_assets(spark: SparkSession, base: str) -> DataFrame:
     """Typed, validated collateral assets."""
-    return _model(spark, base).assets
+    return _landed(spark, base, "collateral_assets")
 
 
 def valid_links(spark: SparkSession, base: str) -> DataFrame:
     """Validated asset-to-account links, each asset within one customer."""
-    return _model(spark, base).links
+    return _landed(spark, base, "collateral_links")
 
 
 def valid_recoveries(spark: SparkSession, base: str) -> DataFrame:
     """Validated distinct recovery rows, each event tied to one valid account."""
-    return _model(spark, base).recoveries
+    return _landed(spark, base, "recovery_forecasts")
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -72,8 +77,13 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 # -- account and customer exposure -----------------------------------------
+def _checkpoint(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return R.account_checkpoint(spark, _model(spark, base), name, f"{new_run_dir(spark, 'checkpoint')}/{name}")
+
+
 def account_ead(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).account_ead
+    """Exposure at default per account, as a written checkpoint."""
+    return _checkpoint(spark, base, "account_ead")
 
 
 def collateral_allocations(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +95,8 @@ def collateral_by_account(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_collateral(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).account_collateral.select(*X.ACCOUNT_COLLATERAL_COLUMNS)
+    """Exposure and collateral per account, as a written checkpoint."""
+    return _checkpoint(spark, base, "account_collateral").select(*X.ACCOUNT_COLLATERAL_COLUMNS)
 
 
 def recoveries_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +112,8 @@ def recoveries_by_account(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_lgd(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).account_lgd.select(*X.ACCOUNT_LGD_COLUMNS)
+    """Loss given default per account, as a written checkpoint."""
+    return _checkpoint(spark, base, "account_lgd").select(*X.ACCOUNT_LGD_COLUMNS)
 
 
 def customer_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +125,8 @@ def customer_top_account(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_exposure(spark: SparkSession, base: str) -> DataFrame:
-    return _model(spark, base).customer_exposure
+    """The customer table, created from a view in one statement."""
+    return R.create_final_table(spark, _model(spark, base), new_run_dir(spark, "customer_exposure"))[1]
 
 
 # -- runs --------------------------------------------------------------------

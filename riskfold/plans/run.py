@@ -45,19 +45,20 @@ class RunRecord:
     reused_checkpoints: list = field(default_factory=list)
 
 
+def write_landing_table(spark: SparkSession, landing: Landing, table: str, run_dir: str) -> DataFrame:
+    """Write the classified rows of one table once, then its typed landing and its quarantine table from them."""
+    classified_path = f"{run_dir}/classified/{table}"
+    sinks.write_parquet(landing.classified(table), classified_path)
+    staged = Landing({}, landing.params)
+    staged._cache["classified:" + table] = spark.read.parquet(classified_path)
+    sinks.write_parquet(staged.valid_from_classified(table), f"{run_dir}/landing/{table}")
+    sinks.write_parquet(staged.quarantine(table), f"{run_dir}/quarantine/{table}")
+    return spark.read.parquet(f"{run_dir}/landing/{table}")
+
+
 def write_landing(spark: SparkSession, landing: Landing, run_dir: str) -> dict[str, DataFrame]:
-    """Write classified rows once per table, then typed landing and quarantine tables from them."""
-    valid = {}
-    for spec in CREDIT_TABLES:
-        classified_path = f"{run_dir}/classified/{spec.name}"
-        sinks.write_parquet(landing.classified(spec.name), classified_path)
-        classified = spark.read.parquet(classified_path)
-        staged = Landing({}, landing.params)
-        staged._cache["classified:" + spec.name] = classified
-        sinks.write_parquet(staged.valid_from_classified(spec.name), f"{run_dir}/landing/{spec.name}")
-        sinks.write_parquet(staged.quarantine(spec.name), f"{run_dir}/quarantine/{spec.name}")
-        valid[spec.name] = spark.read.parquet(f"{run_dir}/landing/{spec.name}")
-    return valid
+    """The landing and quarantine tables of all raw tables; returns the landing tables."""
+    return {spec.name: write_landing_table(spark, landing, spec.name, run_dir) for spec in CREDIT_TABLES}
 
 
 def model_from_landing(raw: dict[str, DataFrame], valid: dict[str, DataFrame], params: ExposureParams) -> ExposureModel:
@@ -89,6 +90,11 @@ def checkpoint(spark: SparkSession, df: DataFrame, path: str, expected_rows: int
     return out, False
 
 
+def account_checkpoint(spark: SparkSession, model: ExposureModel, name: str, path: str) -> DataFrame:
+    """Write one account checkpoint and assert that it has as many rows as there are valid accounts."""
+    return checkpoint(spark, getattr(model, name), path, model.accounts.count())[0]
+
+
 def build_checkpoints(spark: SparkSession, model: ExposureModel, run_dir: str, reuse: bool = False):
     expected = model.accounts.count()
     reused = []
