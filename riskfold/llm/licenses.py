@@ -42,6 +42,9 @@ SENTENCES = {
     "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder.",
+    "json-good": "The Software shall be used for Good, not Evil.",
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3.",
     "gpl2-work": "This work is licensed under the GNU General Public License, version 2.",
     "gpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -97,11 +100,14 @@ RULES = (
     (("apache-may-not", "apache-copy", "apache-as-is", "apache-see"), "Apache-2.0"),
     (("apache-may-not",), "Apache-2.0"),
     (("apache-short",), "Apache-2.0"),
+    (("mit-grant", "mit-notice", "json-good", "mit-as-is"), "JSON"),
+    (("mit-grant", "mit-notice", "json-good"), "JSON"),
     (("mit-grant", "mit-notice", "mit-as-is"), "MIT"),
     (("mit-grant", "mit-notice"), "MIT"),
     (("mit-short",), "MIT"),
     (("mit-licensed",), "MIT"),
     (("isc-grant",), "ISC"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"), "BSD-4-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("gpl3-work",), "GPL-3.0-only"),
@@ -134,13 +140,18 @@ RULES = (
     (("cc-by",), "CC-BY-4.0"),
     (("unlicense",), "Unlicense"),
 )
+#: Each of these licences can also be stated by its identifier alone.
+IDENTIFIED = tuple(dict.fromkeys(found for _, found in RULES))
+SENTENCES |= {f"spdx-{found}": f"SPDX-License-Identifier: {found}" for found in IDENTIFIED}
+RULES += tuple(((f"spdx-{found}",), found) for found in IDENTIFIED)
 #: Every known sentence and every mention has one of these; texts without them are not split.
-CUES = ("licen", "permi", "redistribut", "warrant", "public domain", "waived")
+CUES = ("licen", "permi", "redistribut", "warrant", "public domain", "waived", "advertising materials", "good, not evil")
 MENTION = r"\blicen[cs]ed? "
 #: Sentences that name a holder or a work, and what stands in for the name, which may itself hold an end mark.
 NAMED = (
     (r"(neither the names? of) .{1,300}? (nor the names? of) (?:its|their|his|her|the|any|other) (contributors)",
      "$1 the copyright holder $2 its $3"),
+    (r"(this product includes software developed by) .{1,300}?(?=[.](?:\s|\z))", "$1 the copyright holder"),
     (r"(to the extent possible under law),? .{1,300}? ha(?:s|ve) (waived all copyright and related or neighbou?ring rights to) "
      r".{1,300}?(?=[.]?(?:\s*\z|\s*\n\s*\n)|[.] )", "$1, the author has $2 this work"),
 )

@@ -58,3 +58,24 @@ def test_every_known_sentence_is_found_alone(spark):
     documents = spark.createDataFrame(rows, "doc_id string, text string")
     for row in scan_licenses(documents).collect():
         assert row.sentences == [row.doc_id]
+
+
+def test_licences_that_add_a_sentence_to_a_shorter_one(spark):
+    def text(*names: str) -> str:
+        return "\n".join(SENTENCES[name] for name in names)
+
+    four = text("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")
+    rows = [
+        (1, four.replace("the copyright holder", "the Example Organization"), ["BSD-4-Clause"]),
+        (2, text("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), ["BSD-3-Clause"]),
+        (3, text("mit-grant", "mit-notice", "json-good", "mit-as-is"), ["JSON"]),
+        (4, text("mit-grant", "mit-notice", "mit-as-is"), ["MIT"]),
+        (5, "# SPDX-License-Identifier: MIT\nimport made_up\n", ["MIT"]),
+        (6, "/* SPDX-License-Identifier: Apache-2.0 */", ["Apache-2.0"]),
+        (7, "words " * 200_000 + "\nSPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+    ]
+    documents = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    found = {r.doc_id: r for r in scan_licenses(documents).collect()}
+    assert {k: r.licenses for k, r in found.items()} == {row[0]: row[2] for row in rows}
+    assert all(r.unknown_mentions == 0 for r in found.values())
+    assert scan_licenses(documents.limit(0)).count() == 0
