@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
 from riskfold.llm.marks import may_be_among
-from riskfold.llm.tables import prepare_workers, text_bytes, written
+from riskfold.llm.tables import packed, prepare_workers, text_bytes, unpacked, written
 from riskfold.llm.words import words
 
 SHINGLE_WORDS = 5
@@ -145,9 +145,9 @@ def near_duplicates(
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``near_duplicates`` keeps, with all their columns."""
-    rows = _numbered(documents)
+    rows = _numbered(packed(documents, "doc_id", "text"))
     kept = _grouped(rows).where("kept").select(F.col("row_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*documents.columns)
+    return unpacked(rows.join(kept, ROW, "left_semi"), documents.columns, "doc_id", "text")
 
 
 def _grouped(

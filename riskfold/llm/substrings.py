@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.marks import SLOTS, is_set, may_be_among, slot_map, slots_of
 from riskfold.llm.suffix_array import suffix_array
-from riskfold.llm.tables import prepare_workers, text_bytes, written
+from riskfold.llm.tables import packed, prepare_workers, text_bytes, unpacked, written
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
@@ -286,6 +286,6 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     def remaining(texts: pd.Series, repeats: pd.Series) -> pd.Series:
         return pd.Series([_kept(t, spans)[0].decode(errors="ignore") for t, spans in zip(texts, repeats)])
 
-    found = _with_spans(documents, length)
+    found = _with_spans(packed(documents, "text"), length)
     text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(remaining(text_bytes(), "repeats"))
-    return found.withColumn("text", text).select(*documents.columns)
+    return unpacked(found.withColumn("text", text), documents.columns, "text")

@@ -31,6 +31,17 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def packed(documents: DataFrame, *own: str) -> DataFrame:
+    """The ``own`` columns, and all others in one struct ``others``, where their names can't clash with new columns."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in own] or [F.lit(None).cast("int").alias("none")]
+    return documents.select(*own, F.struct(*others).alias("others"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *own: str) -> DataFrame:
+    """The ``columns`` of a table that was packed with the same ``own`` ones, in their old order."""
+    return rows.select(*(F.col(c) if c in own else F.col(f"others.`{c}`").alias(c) for c in columns))
+
+
 def text_bytes(column: str | Column = "text") -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
     column = F.col(column) if isinstance(column, str) else column
