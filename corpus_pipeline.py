@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.llm import contamination, language, near_text, packing, substrings
 from riskfold.llm.queries import tokenizer_definition
-from riskfold.llm.tables import written
+from riskfold.llm.tables import packed, unpacked, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = contamination.find_passages(docs, benchmark, "benchmark_passages")
-    return found.where("benchmark_passages.n_hit = 0").select(*docs.columns)
+    found = contamination.find_passages(packed(docs, "text"), benchmark)
+    return unpacked(found.where("found.n_hit = 0"), docs.columns, "text")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
