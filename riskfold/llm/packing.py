@@ -22,6 +22,8 @@ from riskfold.llm.tables import prepare_workers, text_bytes, written
 from riskfold.llm.tokens import shared_tokenizer
 
 SEQUENCE_TOKENS = 2048
+#: Words whose ids a worker remembers; fewer take less memory, and frequent words are soon met again.
+REMEMBERED_WORDS = 150_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, task int, place long"
 
 
@@ -97,7 +99,7 @@ def token_pieces(documents: DataFrame, definition: str, end_id: int = 0, capacit
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        tokenizer, task = shared_tokenizer(definition), TaskContext.get().partitionId()
+        tokenizer, task = shared_tokenizer(definition, REMEMBERED_WORDS), TaskContext.get().partitionId()
         places: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []

@@ -82,13 +82,13 @@ class WordTokenizer:
         self.ids.clear()
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
+_tokenizers: dict[tuple[int, int], WordTokenizer] = {}
 
 
-def shared_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per worker process, kept between tasks."""
-    key = hash(definition)
+def shared_tokenizer(definition: str, max_words: int = 600_000) -> WordTokenizer:
+    """One tokenizer per worker process, kept between tasks; it remembers about ``max_words`` words."""
+    key = hash(definition), max_words
     if key not in _tokenizers:
         _tokenizers.clear()
-        _tokenizers[key] = WordTokenizer(definition)
+        _tokenizers[key] = WordTokenizer(definition, max_words)
     return _tokenizers[key]
