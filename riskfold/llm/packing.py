@@ -22,8 +22,8 @@ from riskfold.llm.tables import prepare_workers, text_bytes, written
 from riskfold.llm.tokens import shared_tokenizer
 
 SEQUENCE_TOKENS = 2048
-#: Words whose ids a worker remembers; fewer take less memory, and frequent words are soon met again.
-REMEMBERED_WORDS = 150_000
+#: Words whose ids a worker remembers; fewer take less memory and more time.
+REMEMBERED_WORDS = 600_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, task int, place long"
 
 
@@ -88,7 +88,9 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def token_pieces(documents: DataFrame, definition: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, definition: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS, words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Each document's ids and an end id, cut into pieces of at most ``capacity`` tokens.
 
     A null text is empty and gives one piece with the end id alone. ``task`` and
@@ -99,7 +101,7 @@ def token_pieces(documents: DataFrame, definition: str, end_id: int = 0, capacit
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        tokenizer, task = shared_tokenizer(definition, REMEMBERED_WORDS), TaskContext.get().partitionId()
+        tokenizer, task = shared_tokenizer(definition, words), TaskContext.get().partitionId()
         places: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
@@ -149,14 +151,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(
-    documents: DataFrame, definition: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = True
+    documents: DataFrame, definition: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = True,
+    words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """One row per piece with its ids and its place in a sequence of at most ``capacity`` tokens.
 
     Columns: ``doc_id``, ``piece``, ``start`` (ids of the document before the
     piece), ``length``, ``ids_crc32``, ``ids`` (little-endian unsigned 32-bit,
     left out without ``keep_ids``), ``sequence_id`` and ``offset``. Repeated rows
-    and null ids are packed like any other document.
+    and null ids are packed like any other document. ``words`` bounds what a worker remembers.
     """
-    pieces = token_pieces(documents, definition, end_id, capacity)
+    pieces = token_pieces(documents, definition, end_id, capacity, words)
     return pack(written(pieces if keep_ids else pieces.drop("ids"), "packing"), capacity)
