@@ -43,7 +43,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents with their places in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_definition())
+    # Workers still hold memory of the stages before, so they remember fewer words here.
+    return packing.pack_documents(docs, tokenizer_definition(), words=150_000)
 
 
 STAGES = [
