@@ -467,13 +467,3 @@ def profile_depth(profiles: Profiles) -> DataFrame:
     ok = profiles.verdicts.filter(F.col("reason").isNull()).select("profile_id")
     d = profiles.depths.join(ok, "profile_id", "left_semi")
     return d.select(F.col("profile_id").alias("query_id"), "step_id", "operator_id", "depth")
-
-
-def export_summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    n = nodes.groupBy("query_id").agg(F.count(F.lit(1)).alias("node_rows"), F.countDistinct("step_id").alias("step_count"))
-    e = edges.groupBy("query_id").agg(F.count(F.lit(1)).alias("edge_rows"))
-    return n.join(e, "query_id", "left").select(
-        "query_id", F.col("node_rows").cast("bigint"), F.coalesce("edge_rows", F.lit(0)).cast("bigint").alias("edge_rows"),
-        F.col("step_count").cast("bigint"),
-    )
-
