@@ -228,7 +228,11 @@ def ead_formula_recheck(ead: DataFrame, valid_accounts: DataFrame) -> DataFrame:
     )
 
 
-def allocation_fraction_check(allocations: DataFrame) -> DataFrame:
+def allocation_fraction_check(allocations: DataFrame, fraction_error: str = "0") -> DataFrame:
+    """Assets whose fractions don't sum to one, or whose allocated values don't sum to the asset's value.
+
+    Each link may be off by 0.000001, and by ``fraction_error`` of the asset's value.
+    """
     per_asset = allocations.groupBy("collateral_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("allocation_fraction").alias("fraction_sum"),
@@ -237,7 +241,8 @@ def allocation_fraction_check(allocations: DataFrame) -> DataFrame:
         F.sum("allocated_pv").alias("allocated_sum"),
     )
     tol_fraction = F.col("n").cast("decimal(20,0)") * F.lit(Decimal("1e-12")).cast("decimal(13,12)")
-    tol_pv = F.col("n").cast("decimal(20,0)") * F.lit(Decimal("0.000001"))
+    tol_link = F.lit(Decimal("0.000001")) + F.col("pv_max") * F.lit(Decimal(fraction_error)).cast("decimal(13,13)")
+    tol_pv = F.col("n").cast("decimal(10,0)") * tol_link.cast("decimal(27,13)")
     fraction_fail = F.abs(F.col("fraction_sum") - F.lit(1)) > tol_fraction
     conservation_fail = (F.col("pv_min") != F.col("pv_max")) | (F.abs(F.col("allocated_sum") - F.col("pv_max")) > tol_pv)
     return per_asset.agg(
@@ -498,7 +503,8 @@ def result_check_suite(model, params: ExposureParams = ExposureParams()) -> Data
              ("lost_accounts", "lost_accounts", 0), ("exposure_domains", "domain_violations", 0)],
         )
     frames.append(_flag_row(ead_formula_recheck(ead, model.accounts), "account_ead.formula"))
-    alloc = allocation_fraction_check(model.allocations)
+    # Fractions have 12 digits, which shifts the shares of an asset worth millions by more than 0.000001.
+    alloc = allocation_fraction_check(model.allocations, fraction_error="0.0000000000005")
     frames += _rows_from(
         alloc, "collateral",
         [("fraction_failures", "fraction_failures", 0), ("conservation_failures", "conservation_failures", 0)],

@@ -75,6 +75,22 @@ def test_collateral_checks(model):
     assert not passes(C.collateral_conservation_check(raised(shares, "allocated_pv"), accounts))
 
 
+#: A third has no end, and 12 of its digits leave out 0.000003 of this asset's value.
+COSTLY = SOUND | {
+    "credit_accounts": SOUND["credit_accounts"] + [(13, 1, "TERM", 100, 900, 0, DAY)],
+    "collateral_assets": [(100, "PROPERTY", 287_118_901, 0, 0, 12)],
+    "collateral_links": [(10, 100, 2), (11, 100, 2), (13, 100, 2)],
+}
+
+
+def test_rounded_fractions_of_a_costly_asset_are_no_failure(spark):
+    model = materialized_model(spark, credit_tables(spark, **COSTLY), new_run_dir(spark, "checks"))[0]
+    assert not passes(C.allocation_fraction_check(model.allocations))
+    assert failed(C.result_check_suite(model)) == set()
+    model.__dict__["allocations"] = raised(model.allocations, "allocated_pv", "0.00002")
+    assert "collateral.conservation_failures" in failed(C.result_check_suite(model))
+
+
 def test_recovery_checks(model):
     latest, versions, values = model.recoveries_latest, model.recoveries, model.recovery_event_pv
     assert passes(C.version_dedup_check(latest, versions)) and passes(C.recovery_conservation_check(values, model.account_lgd))
