@@ -4,7 +4,9 @@ Unit vectors within the similarity lie within a distance epsilon. They are
 sorted by their grid cells of that size on the leading principal axes and cut
 into blocks. Pairs of intervals of the sequence are then split into pairs of
 shorter ones, and those that the grid shows to be too far apart are skipped.
-What is left are pairs of blocks, compared by matrix products.
+What is left are pairs of blocks, compared by matrix products. Tasks get the
+numbers of the pairs, and a bounded group of blocks at a time is held in memory
+by every executor. So blocks aren't copied to disk for each pair they are in.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ BLOCK_ROWS = 2_048
 SPLIT = 8
 #: Vectors that the principal axes come from.
 SAMPLE_ROWS = 10_000
+#: Bytes of vectors in a group of blocks. Executors hold two groups at a time.
+GROUP_BYTES = 32 << 20
+#: Pairs of blocks that a task compares.
+TASK_PAIRS = 4
 
 
 def _unit(raw: np.ndarray) -> np.ndarray:
@@ -147,7 +153,24 @@ def _compare(similarity: float):
     return compare
 
 
-def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def _compared(blocks: DataFrame, pairs: DataFrame, similarity: float, group_blocks: int) -> DataFrame:
+    """Links between the vectors of each pair of blocks, one pair of groups of blocks after the other."""
+    group = {side: F.floor(F.col(side) / group_blocks) for side in "ij"}
+    found = None
+    for row in pairs.groupBy(group["i"].alias("i"), group["j"].alias("j")).count().orderBy("i", "j").collect():
+        listed = pairs.where((group["i"] == row.i) & (group["j"] == row.j))
+        listed = listed.repartition(-(-row["count"] // TASK_PAIRS), "i", "j")
+        for side in "ij":
+            first = row[side] * group_blocks
+            held = blocks.where(F.col("number").between(first, first + group_blocks - 1))
+            held = held.select(F.col("number").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("ids", "copies", "raw")))
+            listed = listed.join(F.broadcast(held), side)
+        linked = written(listed.mapInPandas(_compare(similarity), "vec_id long, n_links long, low long"), "vector_links")
+        found = linked if found is None else found.union(linked)
+    return found
+
+
+def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, block_rows: int = BLOCK_ROWS, group_blocks: int | None = None) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of each row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two vectors link if their cosine is at least ``similarity``. Equal vectors
@@ -175,18 +198,12 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, block_rows:
             blocks.select("place", *(c for c in blocks.columns if c[:3] in ("low", "hig"))).withColumn("number", F.row_number().over(order) - 1),
             "intervals",
         )
-        numbered = blocks.select("place", "ids", "copies", "raw").join(numbers.select("place", "number"), "place")
+        numbered = written(blocks.select("place", "ids", "copies", "raw").join(F.broadcast(numbers.select("place", "number")), "place"), "vector_blocks")
         pairs = _near_blocks(numbers.drop("place"), epsilon, axes.shape[1])
-        i, j = (
-            numbered.select(F.col("number").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("ids", "copies", "raw")))
-            for side in "ij"
-        )
-        linked = pairs.join(i, "i").join(j, "j").repartition("i", "j")
-        linked = linked.mapInPandas(_compare(similarity), "vec_id long, n_links long, low long")
+        linked = _compared(numbered, pairs, similarity, group_blocks or max(1, GROUP_BYTES // (8 * length * block_rows)))
         found = linked if found is None else found.union(linked)
     if found is None:
         found = spark.createDataFrame([], "vec_id long, n_links long, low long")
-    found = written(found, "vector_links")
     components = connected_components(found.select("vec_id", "low"))
     totals = found.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
     groups = (

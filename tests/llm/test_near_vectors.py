@@ -45,6 +45,15 @@ def test_equals_all_pairs(spark, block_rows):
     assert len(rows) == len(vectors)
 
 
+def test_groups_of_blocks_find_every_link(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(5, 6))
+    vectors = {i: (centres[i % 5] + rng.normal(size=6) * 0.2).tolist() for i in range(90)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    rows = link_vectors(table, block_rows=6, group_blocks=4).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == by_hand(vectors)
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
