@@ -108,6 +108,12 @@ class ExposureModel:
     def customer_exposure(self) -> DataFrame:
         return X.customer_exposure(self.account_lgd)
 
+    def write_accounts(self, path: str) -> None:
+        """Write the valid accounts and their borrowers' attributes once; all later steps read them from there."""
+        accounts = self.landing.accounts_with_borrower()
+        accounts.write.parquet(path)
+        self.landing._cache["accounts_with_borrower"] = accounts.sparkSession.read.parquet(path)
+
     def with_checkpoints(self, ead: DataFrame, collateral: DataFrame, lgd: DataFrame) -> "ExposureModel":
         """A model whose account checkpoints are the given (materialized) frames."""
         other = ExposureModel(self.raw, self.params)

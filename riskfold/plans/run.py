@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import checks as C
@@ -225,10 +225,17 @@ def landing_load(spark: SparkSession, base: str, params: ExposureParams = Exposu
 
 def compare_runs(a: DataFrame, b: DataFrame) -> DataFrame:
     """Multiset comparison of two results over all columns, both ways."""
-    a_only = a.exceptAll(b).agg(F.count(F.lit(1)).alias("a_only_rows"))
-    b_only = b.exceptAll(a).agg(F.count(F.lit(1)).alias("b_only_rows"))
-    counts = a.agg(F.count(F.lit(1)).alias("a_rows")).crossJoin(b.agg(F.count(F.lit(1)).alias("b_rows")))
-    row = counts.crossJoin(a_only).crossJoin(b_only)
+    marked = [t.select("*", F.lit(x).alias("in_a"), F.lit(1 - x).alias("in_b")) for t, x in ((a, 1), (b, 0))]
+    counted = marked[0].union(marked[1]).groupBy(*a.columns).agg(F.sum("in_a").alias("in_a"), F.sum("in_b").alias("in_b"))
+
+    def total(rows: Column, name: str) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).alias(name)
+
+    row = counted.agg(
+        total(F.col("in_a"), "a_rows"), total(F.col("in_b"), "b_rows"),
+        total(F.greatest(F.col("in_a") - F.col("in_b"), F.lit(0)), "a_only_rows"),
+        total(F.greatest(F.col("in_b") - F.col("in_a"), F.lit(0)), "b_only_rows"),
+    )
     return row.select(
         F.col("a_rows").cast("bigint"), F.col("b_rows").cast("bigint"),
         F.col("a_only_rows").cast("bigint"), F.col("b_only_rows").cast("bigint"),

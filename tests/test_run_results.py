@@ -19,3 +19,13 @@ def test_a_run_with_a_costly_asset_is_taken_up_again(spark):
     R.materialized_model(spark, raw, run_dir)  # stopped before its checks
     table, record = R.run_exposure(spark, base, run_dir=run_dir, reuse_checkpoints=True, registry=f"{run_dir}/registry")
     assert table.count() == 2 and record.reused_checkpoints == list(R.CHECKPOINTS)
+
+
+def test_rows_are_compared_as_often_as_they_occur(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "z")], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (2, None), (4, "z")], "k int, v string")
+    assert tuple(R.compare_runs(a, b).first()) == (4, 4, 2, 2, False)
+    assert tuple(R.compare_runs(a, a).first()) == (4, 4, 0, 0, True)
+    assert tuple(R.compare_runs(a.limit(0), a.limit(0)).first()) == (0, 0, 0, 0, False)
+    plan = R.compare_runs(a, b)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1, "both tables are read and shuffled once"
