@@ -122,6 +122,6 @@ class ExposureModel:
         other.__dict__["account_collateral"] = collateral
         other.__dict__["account_lgd"] = lgd
         other.landed = self.landed
-        for name in ("borrowers", "accounts", "assets", "links", "recoveries", "current_events"):
+        for name in ("borrowers", "accounts", "assets", "links", "recoveries", "current_events", "allocations"):
             other.__dict__[name] = getattr(self, name)
         return other

@@ -143,6 +143,11 @@ def materialized_model(
     else:
         valid = write_landing(spark, landing, run_dir)
     model = model_from_landing(raw, valid, params)
+    for name in ("allocations", "current_events"):  # many checks start from these
+        path = f"{run_dir}/derived/{name}"
+        if not (reuse_checkpoints and sinks.path_exists(spark, f"{path}/_SUCCESS")):
+            sinks.write_parquet(getattr(model, name), path)
+        model.__dict__[name] = spark.read.parquet(path)
     model, reused = build_checkpoints(spark, model, run_dir, reuse_checkpoints)
     version, staged = create_final_table(spark, model, f"{run_dir}/customer_exposure")
     final_model = model.with_checkpoints(model.account_ead, model.account_collateral, model.account_lgd)

@@ -29,3 +29,9 @@ def test_rows_are_compared_as_often_as_they_occur(spark):
     assert tuple(R.compare_runs(a.limit(0), a.limit(0)).first()) == (0, 0, 0, 0, False)
     plan = R.compare_runs(a, b)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Union") == 1, "both tables are read and shuffled once"
+
+
+def test_checks_start_from_written_tables(spark):
+    model = R.materialized_model(spark, credit_tables(spark, **COSTLY), new_run_dir(spark, "checks"))[0]
+    for frame in (model.allocations, model.recovery_event_pv, model.recoveries_latest):
+        assert "Join" not in frame._jdf.queryExecution().optimizedPlan().toString()
