@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import json
+from pathlib import Path
 
 import pytest
 from credit_rows import frame
@@ -10,6 +12,7 @@ from credit_rows import frame
 from riskfold.functions.names import canonical_name, is_uuid, normalize_query_id
 from riskfold.operators import lineage as L
 from riskfold.operators import profile as P
+from riskfold.plans.exports import export_profiles
 
 QUERY = "aaaaaaaa-0000-0000-0000-000000000001"
 
@@ -122,3 +125,15 @@ def test_profiles_are_rejected_as_a_whole_by_their_first_fault(spark):
     }
     assert profiles.rejects.where("reason = 'bad_query_id'").count() == 1
     assert {r.query_id for r in profiles.accepted.select("query_id").distinct().collect()} == {QUERY}
+
+
+def test_exported_files_keep_long_numbers_beside_nulls(spark, tmp_path):
+    long = 2**53 + 1  # a double can't hold it
+    plan = [operator(1, 1, [0], "TableScan"), operator(1, 0, None, "Result", None, {"input_rows": long})]
+    summary = export_profiles(P.Profiles(frame(spark, "operator_stats", plan)), str(tmp_path)).collect()
+    assert [tuple(r) for r in summary] == [(QUERY, 2, 1, 1)]
+    files = {name: list(csv.DictReader(open(tmp_path / "csv" / QUERY / f"{name}.csv", newline=""))) for name in ("nodes", "relationships")}
+    assert [(r["operator_id"], r["input_rows"], r["is_root"]) for r in files["nodes"]] == [("0", str(long), "True"), ("1", "", "False")]
+    assert [(r["source_operator_id"], r["target_operator_id"]) for r in files["relationships"]] == [("1", "0")]
+    raw = [json.loads(line) for path in Path(tmp_path, "raw", f"profile={QUERY}").glob("*.json") for line in path.open()]
+    assert [(r["operator_id"], r["parent_operators"], r["operator_attributes"]) for r in raw] == [(0, None, None), (1, "[0]", None)]
