@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from credit_rows import frame
 from pyspark.sql import functions as F
 
 from riskfold import jobs
@@ -82,3 +83,14 @@ def test_statement_and_operator_streams(spark, data_dir):
     nodes = consumers.operator_stream_nodes(spark, f"{run}/stats", ALL_TABLES["operator_stats"].schema, f"{run}/nodes")
     expected = jobs.profile_nodes(spark, base)
     assert _same(nodes.select(*expected.columns), expected)
+
+
+def test_a_batch_of_operators_is_decoded_and_written_once(spark):
+    query = "aaaaaaaa-0000-0000-0000-000000000001"
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for number, parents in ((1, "[0]"), (0, None), (2, "[1]")):  # the first arrives before its parent
+        rows = frame(spark, "operator_stats", [(query, 1, number, parents, "Filter", None, None, None)])
+        rows.coalesce(1).write.mode("append").parquet(f"{run}/stats")
+        nodes = consumers.operator_stream_nodes(spark, f"{run}/stats", rows.schema, f"{run}/out")
+        assert nodes.count() == {1: 0, 0: 2, 2: 3}[number]
+    assert sorted(r.raw_operator_id for r in spark.read.parquet(f"{run}/out/operators/*").collect()) == [0, 1, 2]
