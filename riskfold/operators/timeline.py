@@ -70,19 +70,20 @@ def loss_timeline(raw_recoveries: DataFrame, rows: DataFrame, accounts: DataFram
     ``rows`` are the raw rows that pass the rules for single rows, ``accounts`` the
     valid accounts and ``account_collateral`` their exposure and collateral.
     """
-    changes = event_changes(rows, accounts)
+    # Before its first recovery, an account has none. This state has no day, and holds what stays the same every day.
+    fixed = F.struct("customer_id", "pd_bps", "ead", "collateral_pv").alias("account")
+    first = account_collateral.select(
+        "account_id", F.lit(None).cast("date").alias("day"), F.lit(0).cast("bigint").alias("events"), F.lit(0).cast(MONEY_SUM).alias("pv"), fixed
+    )
     order = Window.partitionBy("account_id").orderBy("day")
-    known = changes.select(
+    known = first.unionByName(event_changes(rows, accounts), allowMissingColumns=True).select(
         "account_id",
         "day",
+        F.first("account").over(order).alias("account"),
         F.sum("pv").over(order).cast(MONEY_SUM).alias("unsecured_recovery_pv"),
         F.sum("events").over(order).cast("bigint").alias("recovery_event_count"),
     )
-    # Before its first recovery, an account has none; this state has no day.
-    first = changes.select("account_id").distinct().select(
-        "account_id", F.lit(None).cast("date").alias("day"), F.lit(0).cast(MONEY_SUM).alias("unsecured_recovery_pv"), F.lit(0).cast("bigint").alias("recovery_event_count")
-    )
-    states = X.account_lgd(account_collateral, known.unionByName(first))
+    states = X.with_loss(known.where("account is not null").select("*", "account.*").drop("account"))
 
     def changed(name: str, over: Window) -> Column:
         return _change(F.col(name), F.lag(name).over(over))

@@ -58,6 +58,14 @@ def test_each_day_equals_a_run_with_what_was_known_then(spark):
         assert abs(row.ead_weighted_lgd - total[1] / total[3]) < Decimal("1e-9")
 
 
+def test_accounts_and_their_changes_meet_without_a_join(spark):
+    model = ExposureModel(tables(spark))
+    collateral = spark.createDataFrame(model.account_collateral.collect(), model.account_collateral.schema)
+    raw = model.raw["recovery_forecasts"]
+    plan = loss_timeline(raw, raw, collateral, collateral)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # rates of the recoveries, and days without a change
+
+
 def test_revisions_stand_in_order(spark):
     first, then = START, START + dt.timedelta(days=1)
     raw = credit_tables(
