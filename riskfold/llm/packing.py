@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm.tables import prepare_workers, text_bytes, written
-from riskfold.llm.tokens import shared_tokenizer
+from riskfold.llm.tokens import WordTokenizer
 
 SEQUENCE_TOKENS = 2048
-#: Words whose ids a worker remembers; fewer take less memory and more time.
+#: Words whose ids a task remembers; fewer take less memory and more time.
 REMEMBERED_WORDS = 600_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, task int, place long"
 
@@ -101,7 +101,8 @@ def token_pieces(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        tokenizer, task = shared_tokenizer(definition, words), TaskContext.get().partitionId()
+        # not kept after the task, as workers go on to other jobs that need the memory
+        tokenizer, task = WordTokenizer(definition, words), TaskContext.get().partitionId()
         places: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
@@ -114,7 +115,6 @@ def token_pieces(
                     places[length] += 1
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "place"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
-        tokenizer.forget()
 
     prepare_workers(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInPandas(cut, PIECES)
@@ -159,7 +159,7 @@ def pack_documents(
     Columns: ``doc_id``, ``piece``, ``start`` (ids of the document before the
     piece), ``length``, ``ids_crc32``, ``ids`` (little-endian unsigned 32-bit,
     left out without ``keep_ids``), ``sequence_id`` and ``offset``. Repeated rows
-    and null ids are packed like any other document. ``words`` bounds what a worker remembers.
+    and null ids are packed like any other document. ``words`` bounds what a task remembers.
     """
     pieces = token_pieces(documents, definition, end_id, capacity, words)
     return pack(written(pieces if keep_ids else pieces.drop("ids"), "packing"), capacity)

@@ -77,10 +77,6 @@ class WordTokenizer:
         plain = text if SPECIAL in text else text.translate(LOWER)
         return b"".join(map(self.ids.__getitem__, plain.split()))
 
-    def forget(self) -> None:
-        """Free the memory of all words, for jobs that need it for other work next."""
-        self.ids.clear()
-
 
 _tokenizers: dict[tuple[int, int], WordTokenizer] = {}
 

@@ -106,3 +106,15 @@ def test_an_empty_table_gives_no_rows(spark, documents):
 
 def test_the_tokenizer_folder_is_a_parameter():
     assert tokenizer_definition(os.environ["TOKENIZER_DIR"]) == tokenizer_definition()
+
+
+def test_packing_leaves_no_tokenizer_in_the_workers(spark, documents):
+    pack_documents(documents, tokenizer_definition(), words=12_345).count()
+
+    def kept(batches):
+        from riskfold.llm.tokens import _tokenizers
+
+        for batch in batches:
+            yield batch.assign(id=sum(words == 12_345 for _, words in _tokenizers))
+
+    assert spark.range(100, numPartitions=8).mapInPandas(kept, "id long").where("id > 0").count() == 0
