@@ -35,9 +35,9 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str) -> DataFrame:
+def _unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str, *kept: str) -> DataFrame:
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return df.selectExpr(f"stack({len(columns)}, {pairs}) as ({name_col}, {value_col})")
+    return df.selectExpr(*kept, f"stack({len(columns)}, {pairs}) as ({name_col}, {value_col})")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -100,9 +100,8 @@ def required_fields(raw: dict[str, DataFrame]) -> DataFrame:
             *[count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in spec.columns],
             count_if(any_null(spec.columns)).cast("bigint").alias("_any"),
         )
-        long = _unpivot(counts.drop("_any"), spec.columns, "column_name", "null_rows")
         frames.append(
-            long.crossJoin(counts.select("_any")).select(
+            _unpivot(counts, spec.columns, "column_name", "null_rows", "_any").select(
                 F.lit(spec.name).alias("table_name"),
                 "column_name",
                 "null_rows",
@@ -131,9 +130,17 @@ def multi_account_events(raw: dict[str, DataFrame]) -> DataFrame:
     return per_event.agg(count_if(F.col("lo") != F.col("hi")).cast("bigint").alias("actual"))
 
 
-def _check(name: str, actual: DataFrame, actual_col: str, expected: int | None) -> DataFrame:
+def _key_checks(table: str, keys: DataFrame) -> DataFrame:
+    """The row count, which may be anything, and the repeated keys of one table, from one pass over it."""
+    return keys.selectExpr(
+        f"stack(2, '{table}.rows', total_rows, CAST(NULL AS bigint), true, "
+        f"'{table}.duplicate_keys', duplicate_keys, 0L, duplicate_keys = 0) AS (check_name, actual, expected, passed)"
+    )
+
+
+def _check(name: str, actual: DataFrame, actual_col: str, expected: int) -> DataFrame:
     exp = F.lit(expected).cast("bigint")
-    passed = F.lit(True) if expected is None else (F.col(actual_col).cast("bigint") == exp)
+    passed = F.col(actual_col).cast("bigint") == exp
     return actual.select(
         F.lit(name).alias("check_name"),
         F.col(actual_col).cast("bigint").alias("actual"),
@@ -150,10 +157,9 @@ def input_check_suite(raw: dict[str, DataFrame], params: ExposureParams = Exposu
     dom = domains(raw, params.reporting_day).groupBy("table_name").agg(F.sum("violating_rows").alias("v"))
     for spec in CREDIT_TABLES:
         t = spec.name
-        frames.append(_check(f"{t}.rows", raw[t].agg(F.count(F.lit(1)).alias("n")), "n", None))
+        frames.append(_key_checks(t, keys.filter(F.col("table_name") == t)))
         any_null_rows = req.filter(F.col("table_name") == t).agg(F.max("rows_with_any_null").alias("n"))
         frames.append(_check(f"{t}.any_null", any_null_rows, "n", 0))
-        frames.append(_check(f"{t}.duplicate_keys", keys.filter(F.col("table_name") == t), "duplicate_keys", 0))
         frames.append(_check(f"{t}.domain_violations", dom.filter(F.col("table_name") == t), "v", 0))
     fks = foreign_keys(raw, params)
     for relation in [r[0] for r in RELATIONS] + ["unlinked_assets"]:

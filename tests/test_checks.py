@@ -124,3 +124,13 @@ def test_discounting_over_months(spark):
     rows = spark.createDataFrame([(1050, 500, 12), (1102, 500, 24), (1000, 500, 6), (1000, 0, 60), (-1050, 500, 12)], "euro long, rate int, months int")
     found = [r[0] for r in rows.select(discount(F.col("euro"), F.col("rate"), F.col("months"), scale=0)).collect()]
     assert found == [Decimal(text) for text in ("1000.000000", "999.546485", "975.900073", "1000.000000", "-1000.000000")]
+
+
+def test_input_checks_count_rows_and_nulls_without_further_scans(spark):
+    rows = [(1, "RETAIL", "SE", 3, 200, DAY), (1, "RETAIL", "SE", 3, 200, DAY), (None, "SME", None, 3, 200, DAY)]
+    suite = C.input_check_suite(credit_tables(spark, borrowers=rows))
+    found = {r.check_name: (r.actual, r.expected, r.passed) for r in suite.collect()}
+    assert len(found) == 27 and found["borrowers.rows"] == (3, None, True) and found["links_to_assets.orphan_rows"] == (0, 0, True)
+    assert found["borrowers.duplicate_keys"] == (1, 0, False) and found["borrowers.any_null"] == (1, 0, False)
+    plan = C.required_fields(credit_tables(spark, borrowers=rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
